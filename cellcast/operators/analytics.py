@@ -55,48 +55,105 @@ def mean_interval(df: DataFrame, group_col: str = "NumberofLanes", value_col: st
                     F.when(F.col("rows") > 1, F.col("mean_demand") + half).alias("upper"))
 
 
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _splitmix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: maps 64-bit counters to well-mixed 64-bit values."""
+    with np.errstate(over="ignore"):
+        z = x + _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def _uniforms(keys: np.ndarray, resamples: int, salt: int) -> np.ndarray:
+    """(len(keys), resamples) uniforms in (0, 1), a pure function of (key, resample, salt)."""
+    with np.errstate(over="ignore"):
+        r = np.arange(resamples, dtype=np.uint64)[None, :]
+        x = keys.astype(np.uint64)[:, None] ^ (r * _GOLDEN) ^ np.uint64(salt)
+        z = _splitmix64(_splitmix64(x))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) * (1.0 / (1 << 53))
+
+
+def poisson_weights(keys: np.ndarray, lam: np.ndarray, resamples: int) -> np.ndarray:
+    """Poisson(lam) draws per (key, resample) by inverse transform of counter-based uniforms
+    (normal approximation above lam = 30)."""
+    u = _uniforms(keys, resamples, 1)
+    lam = lam.astype(np.float64)[:, None]
+    out = np.zeros(u.shape, dtype=np.float64)
+    small = (lam <= 30.0)[:, 0]
+    if small.any():
+        us, ls = u[small], np.broadcast_to(lam[small], u[small].shape)
+        k = np.zeros(us.shape)
+        p = np.exp(-ls)
+        cdf = p.copy()
+        active = us > cdf
+        j = 0
+        while active.any():
+            j += 1
+            k = np.where(active, k + 1, k)
+            p = p * ls / j
+            cdf = cdf + p
+            active = active & (us > cdf)
+        out[small] = k
+    if (~small).any():
+        u2 = _uniforms(keys[~small], resamples, 2)
+        z = np.sqrt(-2.0 * np.log(u[~small])) * np.cos(2.0 * np.pi * u2)
+        lb = lam[~small]
+        out[~small] = np.maximum(0.0, np.rint(lb + np.sqrt(lb) * z))
+    return out
+
+
 def bootstrap_interval(df: DataFrame, group_col: str = "NumberofLanes", value_col: str = "demand",
-                       resamples: int = 1000, level: float = 0.95, seed: int = 42) -> DataFrame:
+                       resamples: int = 1000, level: float = 0.95, seed: int = 42,
+                       resolution: float = 1e-4) -> DataFrame:
     """Mean per group with a percentile bootstrap interval from ``resamples`` resamples.
 
-    Poisson bootstrap: each resample gives every row an independent Poisson(1) weight, so
-    resamples never need a group's rows in one place. Rows are first reduced to
-    (group, value, count); a value seen c times gets one Poisson(c) weight per resample, drawn
-    with NumPy inside the task from a seed derived from (seed, group, value), so the result
-    does not depend on partitioning. Per-resample sums are combined by a grouped aggregate and
-    the interval ends are exact percentiles of the resample means.
+    Poisson bootstrap: a resample gives every row an independent Poisson(1) weight, so no
+    resample needs a group's rows in one place. Values closer than ``resolution`` share a
+    bucket that keeps their exact sum and count; a bucket of c rows gets one Poisson(c)
+    weight per resample (the sum of its rows' weights), so the work is bounded by the number
+    of buckets, not rows, and a hot group costs no more than any other. Weights come from a
+    counter-based hash of (seed, group, bucket, resample), so results do not depend on
+    partitioning. Per-resample sums are combined by a grouped aggregate and the interval ends
+    are exact percentiles of the resample means.
     """
     base = df.filter(F.col(group_col).isNotNull() & F.col(value_col).isNotNull())
-    distinct = (base.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("__c"))
-                .withColumn("__seed", F.xxhash64(F.lit(seed), F.col(group_col), F.col(value_col))))
-    schema = f"{group_col} long, __r int, __w double, __s double"
+    bucket = F.round(F.col(value_col) / F.lit(resolution)).cast("long")
+    buckets = (base.groupBy(F.col(group_col).cast("long").alias("__g"), bucket.alias("__b"))
+               .agg(F.count(F.lit(1)).alias("__c"), F.sum(value_col).alias("__sum"))
+               .withColumn("__key", F.xxhash64(F.lit(seed), F.col("__g"), F.col("__b"))))
+    schema = "__g long, __r int, __w double, __s double"
 
     def draw(batches):
         for pdf in batches:
-            out = []
-            for (grp, val, cnt, sd) in zip(pdf[group_col], pdf[value_col], pdf["__c"], pdf["__seed"]):
-                rng = np.random.Generator(np.random.PCG64(int(sd) & ((1 << 63) - 1)))
-                w = rng.poisson(float(cnt), size=resamples).astype("float64")
-                out.append(pd.DataFrame({group_col: np.full(resamples, int(grp), dtype="int64"),
-                                         "__r": np.arange(resamples, dtype="int32"),
-                                         "__w": w, "__s": w * float(val)}))
-            if out:
-                frame = pd.concat(out, ignore_index=True)
-                yield frame.groupby([group_col, "__r"], as_index=False)[["__w", "__s"]].sum()
-
-    sums = (distinct.mapInPandas(draw, schema)
-            .groupBy(group_col, "__r").agg(F.sum("__w").alias("__w"), F.sum("__s").alias("__s"))
+            if pdf.empty:
+                continue
+            keys = pdf["__key"].to_numpy().astype(np.int64).view(np.uint64)
+            counts = pdf["__c"].to_numpy().astype(np.float64)
+            means = pdf["__sum"].to_numpy() / counts
+            w = poisson_weights(keys, counts, resamples)
+            groups = pdf["__g"].to_numpy()
+            for g in np.unique(groups):
+                sel = groups == g
+                yield pd.DataFrame({"__g": np.full(resamples, g, dtype="int64"),
+                                    "__r": np.arange(resamples, dtype="int32"),
+                                    "__w": w[sel].sum(axis=0), "__s": (w[sel] * means[sel, None]).sum(axis=0)})
+
+    sums = (buckets.mapInPandas(draw, schema)
+            .groupBy("__g", "__r").agg(F.sum("__w").alias("__w"), F.sum("__s").alias("__s"))
             .filter(F.col("__w") > 0)
-            .select(F.col(group_col).cast("int").alias(group_col), (F.col("__s") / F.col("__w")).alias("__m")))
+            .select("__g", (F.col("__s") / F.col("__w")).alias("__m")))
     tail = (1.0 - level) / 2.0
-    ends = sums.groupBy(group_col).agg(
-        F.percentile("__m", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("__q"))
-    means = base.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"), F.avg(value_col).alias("mean_demand"))
-    out = means.join(ends, on=group_col, how="left")
+    ends = sums.groupBy("__g").agg(F.percentile("__m", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("__q"))
+    means = (base.groupBy(F.col(group_col).cast("long").alias("__g"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.avg(value_col).alias("mean_demand")))
+    out = means.join(ends, on="__g", how="left")
     one = F.col("rows") == 1
     lower = F.when(one, F.col("mean_demand")).otherwise(F.least(F.col("__q")[0], F.col("mean_demand")))
     upper = F.when(one, F.col("mean_demand")).otherwise(F.greatest(F.col("__q")[1], F.col("mean_demand")))
-    return out.select(F.col(group_col).cast("int").alias(group_col), "rows", "mean_demand",
+    return out.select(F.col("__g").cast("int").alias(group_col), "rows", "mean_demand",
                       lower.alias("lower"), upper.alias("upper"))
 
 

@@ -113,7 +113,7 @@ class FeatureState:
             "traffic_intensity": (F.col("NumberofLanes") * (F.lit(1) + F.col("LargeVehicles_encoded"))).cast("int"),
             "temp_deviation": F.col("Temperature") - F.lit(DEFAULT_TEMPERATURE),
         })
-        kept = [c for c in keep if c in df.columns]
+        kept = [c for c in keep if c in df.columns and c not in FEATURE_COLUMNS]
         return out.select(*kept, *[F.col(c) for c in FEATURE_COLUMNS])
 
     def to_row(self) -> dict:

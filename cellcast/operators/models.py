@@ -149,7 +149,7 @@ class CvResult:
     seconds: float
 
 
-def cross_validate(family: str, data: DataFrame, grid: dict, fold_col: str = "fold",
+def cross_validate(family: str, data: DataFrame, grid: dict, folds: int, fold_col: str = "fold",
                    label_col: str = "demand", parallelism: int = 4, seed: int = SEED) -> CvResult:
     """Mean held-out MSE (unclamped) of every candidate over the given folds, and the best
     candidate refitted on all rows. ``data`` must carry ``features`` and ``fold_col``."""
@@ -163,7 +163,7 @@ def cross_validate(family: str, data: DataFrame, grid: dict, fold_col: str = "fo
     evaluator = RegressionEvaluator(metricName="mse", labelCol=label_col, predictionCol="prediction")
     started = time.time()
     cv = CrossValidator(estimator=base, estimatorParamMaps=maps, evaluator=evaluator, foldCol=fold_col,
-                        parallelism=parallelism, seed=seed)
+                        numFolds=folds, parallelism=parallelism, seed=seed)
     fitted = cv.fit(data)
     metrics = list(fitted.avgMetrics)
     best = min(range(len(metrics)), key=lambda i: (metrics[i], i))

@@ -92,11 +92,12 @@ def grid_search(spark: SparkSession, base_dir: str, fast: bool = False, families
     train, _ = _split_rows(obs)
     state = fe.fit_features(train)
     grids = md.FAST_GRIDS if fast else md.FULL_GRIDS
-    data = _cv_data(state, train, md.FAST_FOLDS if fast else md.FULL_FOLDS)
+    k = md.FAST_FOLDS if fast else md.FULL_FOLDS
+    data = _cv_data(state, train, k)
     rows = []
     try:
         for family in families:
-            res = md.cross_validate(family, data, grids[family], parallelism=parallelism)
+            res = md.cross_validate(family, data, grids[family], k, parallelism=parallelism)
             order = sorted(range(len(res.cv_mse)), key=lambda i: (res.cv_mse[i], i))
             ranks = {i: r + 1 for r, i in enumerate(order)}
             rows += [(family, md.params_json(c), float(m), ranks[i])
@@ -177,7 +178,7 @@ def train(spark: SparkSession, base_dir: str, bundle_path: str, fast: bool = Tru
     try:
         for family in families:
             try:
-                res = md.cross_validate(family, data, grids[family], parallelism=parallelism)
+                res = md.cross_validate(family, data, grids[family], k, parallelism=parallelism)
                 m = md.regression_metrics(md.predict(res.model, valid)).first()
                 results.append((family, res, m))
             except Exception:
