@@ -85,7 +85,7 @@ def make_estimator(family: str, params: dict, label_col: str = "demand", seed: i
     common = dict(featuresCol="features", labelCol=label_col, predictionCol="prediction")
     if family == "linear":
         return LinearRegression(fitIntercept=bool(p["intercept"]), regParam=0.0, elasticNetParam=0.0,
-                                standardization=True, **common)
+                                standardization=True, maxIter=1000, tol=1e-12, **common)
     if family == "forest":
         return RandomForestRegressor(numTrees=int(p["trees"]), maxDepth=int(p["depth"]),
                                      minInstancesPerNode=max(1, int(p["min_split"]) // 2),
