@@ -7,6 +7,8 @@ combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -55,54 +57,51 @@ def mean_interval(df: DataFrame, group_col: str = "NumberofLanes", value_col: st
                     F.when(F.col("rows") > 1, F.col("mean_demand") + half).alias("upper"))
 
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _splitmix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: maps 64-bit counters to well-mixed 64-bit values."""
-    with np.errstate(over="ignore"):
-        z = x + _GOLDEN
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-
-def _uniforms(keys: np.ndarray, resamples: int, salt: int) -> np.ndarray:
-    """(len(keys), resamples) uniforms in (0, 1), a pure function of (key, resample, salt)."""
-    with np.errstate(over="ignore"):
-        r = np.arange(resamples, dtype=np.uint64)[None, :]
-        x = keys.astype(np.uint64)[:, None] ^ (r * _GOLDEN) ^ np.uint64(salt)
-        z = _splitmix64(_splitmix64(x))
-    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) * (1.0 / (1 << 53))
-
-
-def poisson_weights(keys: np.ndarray, lam: np.ndarray, resamples: int) -> np.ndarray:
-    """Poisson(lam) draws per (key, resample) by inverse transform of counter-based uniforms
-    (normal approximation above lam = 30)."""
-    u = _uniforms(keys, resamples, 1)
-    lam = lam.astype(np.float64)[:, None]
-    out = np.zeros(u.shape, dtype=np.float64)
-    small = (lam <= 30.0)[:, 0]
-    if small.any():
-        us, ls = u[small], np.broadcast_to(lam[small], u[small].shape)
-        k = np.zeros(us.shape)
-        p = np.exp(-ls)
-        cdf = p.copy()
-        active = us > cdf
-        j = 0
-        while active.any():
-            j += 1
-            k = np.where(active, k + 1, k)
-            p = p * ls / j
-            cdf = cdf + p
-            active = active & (us > cdf)
-        out[small] = k
-    if (~small).any():
-        u2 = _uniforms(keys[~small], resamples, 2)
-        z = np.sqrt(-2.0 * np.log(u[~small])) * np.cos(2.0 * np.pi * u2)
-        lb = lam[~small]
-        out[~small] = np.maximum(0.0, np.rint(lb + np.sqrt(lb) * z))
-    return out
+def _poisson_sampler():
+    """Builds the Poisson weight sampler used inside tasks.
+
+    The sampler and its helpers are local functions, so Spark ships them to the Python workers
+    by value and the workers need nothing beyond NumPy.
+    """
+    golden = np.uint64(0x9E3779B97F4A7C15)
+
+    def splitmix64(x):
+        with np.errstate(over="ignore"):
+            z = x + golden
+            z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            return z ^ (z >> np.uint64(31))
+
+    def uniforms(keys, resamples, salt):
+        with np.errstate(over="ignore"):
+            r = np.arange(resamples, dtype=np.uint64)[None, :]
+            x = keys.astype(np.uint64)[:, None] ^ (r * golden) ^ np.uint64(salt)
+            z = splitmix64(x)
+        return ((z >> np.uint64(11)).astype(np.float64) + 0.5) * (1.0 / (1 << 53))
+
+    def poisson_weights(keys, lam, resamples):
+        """Poisson(lam) draws per (key, resample): inverse transform of counter-based uniforms
+        through the exact CDF table of each distinct lam, with the normal approximation above
+        lam = 50."""
+        u = uniforms(keys, resamples, 1)
+        lam = lam.astype(np.float64)
+        out = np.empty(u.shape, dtype=np.float64)
+        for value in np.unique(lam):
+            rows = lam == value
+            if value <= 50.0:
+                kmax = int(value + 12.0 * math.sqrt(value) + 20)
+                ks = np.arange(kmax + 1, dtype=np.float64)
+                logs = np.array([math.lgamma(k + 1.0) for k in range(kmax + 1)])
+                cdf = np.cumsum(np.exp(-value + ks * math.log(value) - logs))
+                cdf[-1] = 1.0
+                out[rows] = np.searchsorted(cdf, u[rows], side="left")
+            else:
+                u2 = uniforms(keys[rows], resamples, 2)
+                z = np.sqrt(-2.0 * np.log(u[rows])) * np.cos(2.0 * np.pi * u2)
+                out[rows] = np.maximum(0.0, np.rint(value + math.sqrt(value) * z))
+        return out
+
+    return poisson_weights
 
 
 def bootstrap_interval(df: DataFrame, group_col: str = "NumberofLanes", value_col: str = "demand",
@@ -125,6 +124,7 @@ def bootstrap_interval(df: DataFrame, group_col: str = "NumberofLanes", value_co
                .agg(F.count(F.lit(1)).alias("__c"), F.sum(value_col).alias("__sum"))
                .withColumn("__key", F.xxhash64(F.lit(seed), F.col("__g"), F.col("__b"))))
     schema = "__g long, __r int, __w double, __s double"
+    poisson_weights = _poisson_sampler()
 
     def draw(batches):
         for pdf in batches:
@@ -141,7 +141,10 @@ def bootstrap_interval(df: DataFrame, group_col: str = "NumberofLanes", value_co
                                     "__r": np.arange(resamples, dtype="int32"),
                                     "__w": w[sel].sum(axis=0), "__s": (w[sel] * means[sel, None]).sum(axis=0)})
 
-    sums = (buckets.mapInPandas(draw, schema)
+    # The draw costs ``resamples`` weights per bucket while the buckets are few bytes, so they
+    # are spread over all task slots explicitly (adaptive execution would pack them into one).
+    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    sums = (buckets.repartition(slots, "__g", "__b").mapInPandas(draw, schema)
             .groupBy("__g", "__r").agg(F.sum("__w").alias("__w"), F.sum("__s").alias("__s"))
             .filter(F.col("__w") > 0)
             .select("__g", (F.col("__s") / F.col("__w")).alias("__m")))
@@ -219,37 +222,71 @@ def correlation_inputs(df: DataFrame) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, variables=CORRELATION_VARIABLES) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present; null when
-    either is constant there or fewer than 2 rows remain. One aggregate pass."""
+    either is constant there or fewer than 2 rows remain.
+
+    Two light passes: the means of every variable (used as shifts for numerical stability),
+    then one grouped aggregate per null pattern (which variables are present) of counts,
+    minima, maxima, shifted sums and shifted cross-products. There are at most 2^k patterns
+    (k variables), so the pairwise statistics are combined from a handful of rows.
+    """
     names = list(variables)
-    exprs = []
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            exprs += [F.count_if(both).alias(f"{a}|{b}|n"), F.covar_samp(xa, xb).alias(f"{a}|{b}|c"),
-                      F.var_samp(xa).alias(f"{a}|{b}|va"), F.var_samp(xb).alias(f"{a}|{b}|vb")]
-    wide = df.agg(*exprs)
-    structs = []
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            n, c = F.col(f"`{a}|{b}|n`"), F.col(f"`{a}|{b}|c`")
-            va, vb = F.col(f"`{a}|{b}|va`"), F.col(f"`{a}|{b}|vb`")
-            ok = (n >= 2) & (va > 0) & (vb > 0)
-            value = F.lit(1.0) if a == b else F.least(F.greatest(c / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0))
-            r = F.when(ok, value)
-            structs.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), r.alias("corr")))
-            if a != b:
-                structs.append(F.struct(F.lit(b).alias("var_a"), F.lit(a).alias("var_b"), r.alias("corr")))
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    spark = df.sparkSession
+    shifts = df.agg(*[F.avg(c).alias(c) for c in names]).first()
+    shift = {c: (float(shifts[c]) if shifts[c] is not None else 0.0) for c in names}
+    pattern = F.lit(0)
+    for i, c in enumerate(names):
+        pattern = pattern + F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    centred = df.select(pattern.alias("__p"),
+                        *[F.coalesce(F.col(c) - F.lit(shift[c]), F.lit(0.0)).alias(f"__c{i}") for i, c in enumerate(names)],
+                        *[F.col(c).alias(f"__v{i}") for i, c in enumerate(names)])
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(len(names)):
+        aggs += [F.sum(f"__c{i}").alias(f"s{i}"), F.min(f"__v{i}").alias(f"lo{i}"), F.max(f"__v{i}").alias(f"hi{i}")]
+        for j in range(i, len(names)):
+            aggs.append(F.sum(F.col(f"__c{i}") * F.col(f"__c{j}")).alias(f"x{i}_{j}"))
+    groups = centred.groupBy("__p").agg(*aggs).collect()
+
+    def stats(i: int, j: int):
+        need = (1 << i) | (1 << j)
+        rows = [g for g in groups if (g["__p"] & need) == need]
+        n = sum(g["n"] for g in rows)
+        if n < 2:
+            return None
+        lo_i = min(g[f"lo{i}"] for g in rows); hi_i = max(g[f"hi{i}"] for g in rows)
+        lo_j = min(g[f"lo{j}"] for g in rows); hi_j = max(g[f"hi{j}"] for g in rows)
+        if lo_i == hi_i or lo_j == hi_j:
+            return None
+        if i == j:
+            return 1.0
+        a, b = min(i, j), max(i, j)
+        si = sum(g[f"s{i}"] for g in rows); sj = sum(g[f"s{j}"] for g in rows)
+        sii = sum(g[f"x{i}_{i}"] for g in rows); sjj = sum(g[f"x{j}_{j}"] for g in rows)
+        sij = sum(g[f"x{a}_{b}"] for g in rows)
+        cov = sij - si * sj / n
+        vi = sii - si * si / n
+        vj = sjj - sj * sj / n
+        if vi <= 0 or vj <= 0:
+            return None
+        return max(-1.0, min(1.0, cov / (vi * vj) ** 0.5))
+
+    out = [(a, b, stats(i, j)) for i, a in enumerate(names) for j, b in enumerate(names)]
+    return spark.createDataFrame(out, "var_a string, var_b string, corr double")
 
 
 def demand_heatmap(df: DataFrame, geohash_col: str = "geohash", value_col: str = "demand",
                    default=gh.DEFAULT_POINT) -> DataFrame:
-    """Rows, total and mean demand per decoded cell centre (unusable cells share the default)."""
-    located = gh.with_coordinates(df.select(geohash_col, F.col(value_col).alias("__v")), geohash_col, default)
+    """Rows, total and mean demand per decoded cell centre (unusable cells share the default).
+
+    Rows are first combined per cell text (map-side, so a hot cell costs one partial row per
+    task); only the distinct texts are decoded, then regrouped by centre.
+    """
+    per_text = (df.groupBy(geohash_col)
+                .agg(F.count(F.lit(1)).alias("__n"), F.sum(value_col).alias("__s"), F.count(value_col).alias("__k")))
+    located = gh.with_coordinates(per_text, geohash_col, default)
     return (located.groupBy("latitude", "longitude")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("__v").alias("total_demand"),
-                 F.avg("__v").alias("mean_demand")))
+            .agg(F.sum("__n").alias("rows"), F.sum("__s").alias("total_demand"), F.sum("__k").alias("__k"))
+            .select("latitude", "longitude", "rows", "total_demand",
+                    (F.col("total_demand") / F.col("__k")).alias("mean_demand")))
 
 
 def top_hotspots(df: DataFrame, k: int = 20, default=gh.DEFAULT_POINT) -> DataFrame:

@@ -102,6 +102,23 @@ def correlation_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.correlation_matrix(an.correlation_inputs(observations(spark, base_dir)))
 
 
+_CORR_INPUTS = f"""
+SELECT CAST(NumberofLanes AS DOUBLE) AS NumberofLanes,
+       CASE WHEN NOT isnan(Temperature) THEN Temperature END AS Temperature,
+       CAST({q.hour()} AS DOUBLE) AS hour, CAST({q.minute()} AS DOUBLE) AS minute,
+       {q.hour()} + {q.minute()} / 60.0 AS time_of_day_fraction,
+       CASE WHEN LargeVehicles = 'Allowed' THEN 1.0 ELSE 0.0 END AS LargeVehicles_encoded,
+       CASE WHEN Landmarks = 'Yes' THEN 1.0 ELSE 0.0 END AS Landmarks_encoded, demand
+FROM demand_obs"""
+
+CORRELATION_MATRIX_SQL = "WITH v AS (" + _CORR_INPUTS + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS var_a, '{b}' AS var_b, CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+    f"AND min({a}) FILTER (WHERE {b} IS NOT NULL) < max({a}) FILTER (WHERE {b} IS NOT NULL) "
+    f"AND min({b}) FILTER (WHERE {a} IS NOT NULL) < max({b}) FILTER (WHERE {a} IS NOT NULL) "
+    f"THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS corr FROM v"
+    for a in an.CORRELATION_VARIABLES for b in an.CORRELATION_VARIABLES)
+
+
 def demand_heatmap_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, total and mean demand per decoded cell centre."""
     return an.demand_heatmap(observations(spark, base_dir))

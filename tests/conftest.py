@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
+
 TABLES = ("demand_obs", "score_rows", "scenario_requests", "csv_landing")
 
 
