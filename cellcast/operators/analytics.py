@@ -18,6 +18,7 @@ from cellcast.functions import geohash as gh
 from cellcast.functions.codes import binary_code, LANDMARKS_YES, LARGE_VEHICLES_YES
 from cellcast.functions.rules import demand_tier
 from cellcast.functions.timeslot import hour_of, minute_of, day_fraction
+from cellcast.operators.quantiles import exact_quantiles
 from cellcast.operators.sizing import join_small
 
 UNKNOWN = "Unknown"
@@ -168,11 +169,9 @@ def box_stats(df: DataFrame, columns=("RoadType", "Weather"), value_col: str = "
     long = (df.select(F.col(value_col).alias("__v"), *[F.col(c) for c in cols])
             .unpivot("__v", cols, "column_name", "value")
             .filter(F.col("value").isNotNull() & F.col("__v").isNotNull()))
-    quart = (long.groupBy("column_name", "value")
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.percentile("__v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-             .select("column_name", "value", "rows", F.col("__q")[0].alias("q1"),
-                     F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3")))
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    quart = counts.join(exact_quantiles(long, ["column_name", "value"], "__v", [0.25, 0.5, 0.75],
+                                        ["q1", "median", "q3"]), on=["column_name", "value"], how="inner")
     quart = quart.withColumns({
         "__lo": F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1")),
         "__hi": F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1")),

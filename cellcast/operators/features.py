@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cellcast.functions import geohash as gh
 from cellcast.functions.codes import encoded_columns
 from cellcast.functions.timeslot import with_slot_features
+from cellcast.operators.quantiles import exact_quantiles
 from cellcast.operators.sizing import join_small
 from cellcast.session import work_dir
 
@@ -43,10 +44,12 @@ WEEKEND_DAYS = (5, 6)
 def fit_median_temperature(train: DataFrame) -> DataFrame:
     """One row: exact median of non-missing temperatures (16.4 if none), present and missing counts."""
     t = F.when(~F.isnan("Temperature"), F.col("Temperature"))
-    return train.select(t.alias("__t")).agg(
-        F.coalesce(F.median("__t"), F.lit(DEFAULT_TEMPERATURE)).alias("median_temperature"),
-        F.count("__t").cast("long").alias("present"),
-        (F.count(F.lit(1)) - F.count("__t")).cast("long").alias("missing"))
+    values = train.select(t.alias("__t"))
+    med = exact_quantiles(values, [], "__t", [0.5], ["__m"]).first()
+    median = DEFAULT_TEMPERATURE if med is None or med["__m"] is None else float(med["__m"])
+    return values.agg(F.lit(median).alias("median_temperature"),
+                      F.count("__t").cast("long").alias("present"),
+                      (F.count(F.lit(1)) - F.count("__t")).cast("long").alias("missing"))
 
 
 def fit_category_modes(train: DataFrame) -> DataFrame:

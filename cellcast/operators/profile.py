@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellcast.operators.quantiles import exact_quantiles
+
 
 def _is_numeric(dt) -> bool:
     return isinstance(dt, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType,
@@ -80,25 +82,17 @@ def describe(df: DataFrame, columns=None) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles (linear interpolation) and max of
     numeric columns; NaN counts as missing."""
     cols = [f.name for f in df.schema.fields if _is_numeric(f.dataType)] if columns is None else list(columns)
-    rows = []
-    for c in cols:
-        v = F.col(c).cast("double")
-        v = F.when(~F.isnan(v), v)
-        rows.append(df.select(v.alias("__v")).agg(
-            F.lit(c).alias("column_name"),
-            F.count("__v").cast("long").alias("count"),
-            F.avg("__v").alias("mean"),
-            F.stddev_samp("__v").alias("std"),
-            F.min("__v").alias("min"),
-            F.percentile("__v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-            F.max("__v").alias("max")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("column_name", "count", "mean",
-                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                      F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"),
-                      F.col("__q")[2].alias("q75"), "max")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias("__v"))
+        for c in cols])).alias("s")).select("s.*")
+    moments = long.groupBy("column_name").agg(
+        F.count("__v").cast("long").alias("count"), F.avg("__v").alias("mean"),
+        F.stddev_samp("__v").alias("std"), F.min("__v").alias("min"), F.max("__v").alias("max"))
+    quarts = exact_quantiles(long, ["column_name"], "__v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    return (moments.join(quarts, on="column_name", how="left")
+            .select("column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+                    "min", "q25", "q50", "q75", "max"))
 
 
 def approx_quantiles(df: DataFrame, columns=None, accuracy: int = 10_000) -> DataFrame:
