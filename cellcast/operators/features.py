@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cellcast.functions import geohash as gh
 from cellcast.functions.codes import encoded_columns
 from cellcast.functions.timeslot import with_slot_features
-from cellcast.operators.quantiles import exact_quantiles
+from cellcast.operators.quantiles import IN_MEMORY_DISTINCT_MAX, exact_quantiles
 from cellcast.operators.sizing import join_small
 from cellcast.session import work_dir
 
@@ -41,11 +41,11 @@ SMOOTHING = 10.0
 WEEKEND_DAYS = (5, 6)
 
 
-def fit_median_temperature(train: DataFrame) -> DataFrame:
+def fit_median_temperature(train: DataFrame, method: str = "auto") -> DataFrame:
     """One row: exact median of non-missing temperatures (16.4 if none), present and missing counts."""
     t = F.when(~F.isnan("Temperature"), F.col("Temperature"))
     values = train.select(t.alias("__t"))
-    med = exact_quantiles(values, [], "__t", [0.5], ["__m"]).first()
+    med = exact_quantiles(values, [], "__t", [0.5], ["__m"], method=method).first()
     median = DEFAULT_TEMPERATURE if med is None or med["__m"] is None else float(med["__m"])
     return values.agg(F.lit(median).alias("median_temperature"),
                       F.count("__t").cast("long").alias("present"),
@@ -146,9 +146,16 @@ def fit_features(train: DataFrame, smoothing: float = SMOOTHING, default_point=g
     """Fits the feature state on training rows; the scalars come back in one aggregate and the
     cell lookup is materialised once (checkpointed into the shared work folder)."""
     work_dir(train.sparkSession)
-    med = fit_median_temperature(train).first()
-    modes = fit_category_modes(train).first()
-    g = global_mean(train)
+    t = F.when(~F.isnan("Temperature"), F.col("Temperature"))
+    scalars = train.agg(
+        F.coalesce(F.mode("RoadType", deterministic=True), F.lit(DEFAULT_ROAD_MODE)).alias("road_mode"),
+        F.coalesce(F.mode("Weather", deterministic=True), F.lit(DEFAULT_WEATHER_MODE)).alias("weather_mode"),
+        (F.avg("demand") if "demand" in train.columns else F.lit(None).cast("double")).alias("g"),
+        F.approx_count_distinct(t).alias("temps")).first()
+    method = "memory" if (scalars["temps"] or 0) <= IN_MEMORY_DISTINCT_MAX else "sort"
+    med = fit_median_temperature(train, method).first()
+    modes = scalars
+    g = DEFAULT_GLOBAL_MEAN if scalars["g"] is None else float(scalars["g"])
     enc = fit_target_encoding(train, smoothing, g)
     lookup = enc.select("geohash", "n", "mean_demand", "geohash_encoded").checkpoint(eager=True)
     rows = lookup.count()
