@@ -4,19 +4,19 @@ Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 which does not hold for continuous columns at scale. Here the (group, value) pairs are sorted
 with a range-partitioned sort (a hot group spreads over many partitions because its values
 differ), numbered densely (see ``positions.global_positions``), and each group's order
-statistics at ranks ``floor(p * (n - 1))`` and the next one are picked with a join against a
-small table of wanted ranks (a few rows per group, broadcast). The quantile is their linear
-interpolation, exactly as ``percentile`` and pandas compute it.
+statistics at ranks ``floor(p * (n - 1))`` and the next one are picked with a join against the
+table of wanted positions (two per group and probability; broadcast when its size allows). The
+quantile is their linear interpolation, exactly as ``percentile`` and pandas compute it.
+Nothing but the final rows leaves the executors.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.operators.positions import global_positions
+from cellcast.operators.sizing import join_small
 
 
 # Largest (estimated) number of distinct values per group for which the in-memory
@@ -48,39 +48,29 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
 
 def _sorted_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
                       names: list[str]) -> DataFrame:
-    spark = df.sparkSession
     pairs = df.select(*group_cols, F.col(value_col).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
     positioned = global_positions(pairs, [*[F.col(c).asc_nulls_first() for c in group_cols], F.col("__v")], "__pos")
-    starts = [r for r in positioned.groupBy(*group_cols)
-              .agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__n")).collect() if r["__n"]]
-    wanted = []
-    for row in starts:
-        key = tuple(row[c] for c in group_cols)
-        n, start = row["__n"], row["__start"]
-        for p in probs:
-            h = p * (n - 1)
-            lo = math.floor(h)
-            hi = min(lo + 1, n - 1)
-            wanted.append((start + lo,))
-            wanted.append((start + hi,))
-    if not wanted:
-        schema = ", ".join([f"`{c}` {dict(df.dtypes)[c]}" for c in group_cols] + [f"`{n}` double" for n in names])
-        return spark.createDataFrame([], schema)
-    # Positions are unique over the whole table, so they alone identify the wanted rows.
-    targets = spark.createDataFrame(sorted(set(wanted)), "`__pos` bigint")
-    picked = positioned.join(F.broadcast(targets), on="__pos", how="inner").select("__pos", "__v").collect()
-    at = {r["__pos"]: r["__v"] for r in picked}
-    out = []
-    for row in starts:
-        key = tuple(row[c] for c in group_cols)
-        n, start = row["__n"], row["__start"]
-        qs = []
-        for p in probs:
-            h = p * (n - 1)
-            lo = math.floor(h)
-            hi = min(lo + 1, n - 1)
-            a, b = at[start + lo], at[start + hi]
-            qs.append(a + (h - lo) * (b - a))
-        out.append((*key, *qs))
-    schema = ", ".join([f"`{c}` {dict(df.dtypes)[c]}" for c in group_cols] + [f"`{n}` double" for n in names])
-    return spark.createDataFrame(out, schema)
+    starts = positioned.groupBy(*group_cols).agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__n"))
+    # Per group and probability: the ranks around p * (n - 1) and the fraction between them.
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("__n") - 1)).alias("h"))
+                       for i, p in enumerate(probs)])
+    ranks = (starts.select(*group_cols, "__start", "__n", F.inline(wanted))
+             .withColumn("__lo", F.floor("h").cast("long"))
+             .withColumn("__hi", F.least(F.col("__lo") + 1, F.col("__n") - 1))
+             .select(*group_cols, "i", (F.col("h") - F.col("__lo")).alias("__frac"),
+                     (F.col("__start") + F.col("__lo")).alias("__lo_pos"),
+                     (F.col("__start") + F.col("__hi")).alias("__hi_pos")))
+    # Positions are unique over the whole table, so they alone identify the wanted rows; the
+    # wanted positions (two per group and probability) are broadcast when few enough.
+    targets = (ranks.select(F.col("__lo_pos").alias("__pos"))
+               .union(ranks.select(F.col("__hi_pos").alias("__pos"))).distinct())
+    picked = join_small(positioned.select("__pos", "__v"), targets, on="__pos", how="inner")
+    lo = picked.select(F.col("__pos").alias("__lo_pos"), F.col("__v").alias("__a"))
+    hi = picked.select(F.col("__pos").alias("__hi_pos"), F.col("__v").alias("__b"))
+    values = (join_small(ranks, lo, on="__lo_pos", how="inner")
+              .join(hi, on="__hi_pos", how="inner")
+              .withColumn("__q", F.col("__a") + F.col("__frac") * (F.col("__b") - F.col("__a"))))
+    # One short array per group (one entry per probability), ordered by probability index.
+    # The constant key makes an input without rows give no row even when there are no groups.
+    per_group = values.groupBy(*group_cols, F.lit(0).alias("__one")).agg(F.sort_array(F.collect_list(F.struct("i", "__q"))).alias("__qs"))
+    return per_group.select(*group_cols, *[F.col("__qs")[i]["__q"].alias(n) for i, n in enumerate(names)])
