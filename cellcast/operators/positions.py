@@ -53,3 +53,24 @@ def global_positions(df: DataFrame, order_cols: list, out: str = "position") ->
             .join(F.broadcast(starts), on="__part", how="inner")
             .withColumn(out, (F.col("__start") + local).cast("long"))
             .drop(mid, "__part", "__start"))
+
+
+def weighted_positions(df: DataFrame, order_cols: list, weight_col: str, out: str = "before") -> DataFrame:
+    """Adds ``out``, the sum of ``weight_col`` over all rows before this one in the total order
+    ``order_cols`` (so a row covers positions ``out`` to ``out + weight - 1``).
+
+    Same plan as ``global_positions``: a range-partitioned sort, a running sum inside each sort
+    partition, and a prefix sum over the per-partition totals (one row per partition, broadcast).
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    mid = "__mid"
+    numbered = df.orderBy(*order_cols).withColumn(mid, F.monotonically_increasing_id())
+    numbered = numbered.checkpoint(eager=True).withColumn("__part", F.shiftright(F.col(mid), 33))
+    totals = numbered.groupBy("__part").agg(F.sum(weight_col).alias("__w"))
+    w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn("__start", F.coalesce(F.sum("__w").over(w), F.lit(0))).drop("__w")
+    inside = Window.partitionBy("__part").orderBy(mid).rowsBetween(Window.unboundedPreceding, -1)
+    return (numbered.join(F.broadcast(starts), on="__part", how="inner")
+            .withColumn(out, (F.col("__start") + F.coalesce(F.sum(weight_col).over(inside), F.lit(0))).cast("long"))
+            .drop(mid, "__part", "__start"))
