@@ -27,7 +27,7 @@ from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegre
                                    LinearRegressionModel, RandomForestRegressionModel,
                                    RandomForestRegressor)
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.rules import clamp01
@@ -62,6 +62,47 @@ FULL_FOLDS = 3
 FAST_FOLDS = 2
 MAX_BINS = 64
 
+# Bounds of the memory one tree-training task may use for split statistics (MLlib's
+# ``maxMemoryInMB``; 256 is MLlib's default and the upper bound here).
+TREE_TASK_MEMORY_MIN_MB = 16
+TREE_TASK_MEMORY_MAX_MB = 256
+
+
+def _memory_mb(text: str) -> int:
+    """Megabytes of a JVM memory setting such as ``512m``, ``16g`` or ``1024`` (megabytes)."""
+    t = text.strip().lower().rstrip("b")
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(float(t))
+
+
+def tree_task_memory_mb(spark: SparkSession) -> int:
+    """Split-statistics memory for one tree-training task: a quarter of one task slot's share
+    of the heap (executor memory over executor cores; in local mode the driver heap over its
+    threads), kept within the bounds above. Trees then train on all slots at once without
+    the slots together outgrowing the heap."""
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap, slots = conf.get("spark.driver.memory", "1g"), spark.sparkContext.defaultParallelism
+    else:
+        heap, slots = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    share = _memory_mb(heap) // max(1, slots) // 4
+    return max(TREE_TASK_MEMORY_MIN_MB, min(TREE_TASK_MEMORY_MAX_MB, share))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a training set over at least one partition per task slot before it is cached.
+
+    Iterative learners read the cached set once per round, and each cached partition is one
+    task, so a set read from few files would train on few cores. Large inputs already have
+    more partitions than slots and pass through unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 MODEL_CLASSES = {"linear": LinearRegressionModel, "forest": RandomForestRegressionModel,
                  "boosted_depth": GBTRegressionModel, "boosted_leaves": GBTRegressionModel}
 
@@ -79,10 +120,17 @@ def _feature_share(share: float) -> str:
     return "all" if share >= 1.0 else str(share)
 
 
-def make_estimator(family: str, params: dict, label_col: str = "demand", seed: int = SEED):
-    """An MLlib estimator for one family and one candidate."""
+def make_estimator(family: str, params: dict, label_col: str = "demand", seed: int = SEED,
+                   task_memory_mb: int | None = None):
+    """An MLlib estimator for one family and one candidate. Tree families get
+    ``task_memory_mb`` (by default sized from the active session) as their split-statistics
+    budget."""
     p = {**DEFAULT_PARAMS[family], **params}
     common = dict(featuresCol="features", labelCol=label_col, predictionCol="prediction")
+    if family != "linear":
+        if task_memory_mb is None:
+            task_memory_mb = tree_task_memory_mb(SparkSession.getActiveSession())
+        common["maxMemoryInMB"] = int(task_memory_mb)
     if family == "linear":
         return LinearRegression(fitIntercept=bool(p["intercept"]), regParam=0.0, elasticNetParam=0.0,
                                 standardization=True, maxIter=1000, tol=1e-12, **common)

@@ -51,7 +51,7 @@ def fit_and_predict(spark: SparkSession, base_dir: str, family: str, params: dic
     obs = observations(spark, base_dir)
     train, valid = _split_rows(obs)
     state = fe.fit_features(train)
-    data = _prepared(state, train).persist(StorageLevel.MEMORY_AND_DISK)
+    data = md.spread(_prepared(state, train)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = md.make_estimator(family, params or {}).fit(data)
     finally:
@@ -78,7 +78,7 @@ def boosted_trees_leaves_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _cv_data(state: fe.FeatureState, train: DataFrame, k: int) -> DataFrame:
     folded = cv_folds(train.select(*OBSERVATION_COLUMNS), k)
-    return _prepared(state, folded, keep=("Index", "demand", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    return md.spread(_prepared(state, folded, keep=("Index", "demand", "fold"))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 GRID_SCHEMA = T.StructType([T.StructField("family", T.StringType()), T.StructField("params", T.StringType()),
