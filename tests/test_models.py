@@ -89,3 +89,20 @@ def test_scenario_score_routes_fallback(spark, sf0001):
     no_model = scoring.scenario_score(reqs, None).collect()
     assert all(r["is_fallback"] for r in no_model)
     assert len(no_model) == reqs.select("request_id").distinct().count()
+
+
+def test_memory_settings_parse():
+    assert md._memory_mb("1g") == 1024 and md._memory_mb("512m") == 512
+    assert md._memory_mb("2048") == 2048 and md._memory_mb("16G") == 16384 and md._memory_mb("1gb") == 1024
+
+
+def test_tree_budget_and_spread(spark):
+    budget = md.tree_task_memory_mb(spark)
+    assert md.TREE_TASK_MEMORY_MIN_MB <= budget <= md.TREE_TASK_MEMORY_MAX_MB
+    one = spark.range(100).coalesce(1)
+    spread = md.spread(one)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 3)
+    assert md.spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 3
+    assert md.make_estimator("forest", {}, task_memory_mb=40).getMaxMemoryInMB() == 40
