@@ -169,9 +169,9 @@ def box_stats(df: DataFrame, columns=("RoadType", "Weather"), value_col: str = "
     long = (df.select(F.col(value_col).alias("__v"), *[F.col(c) for c in cols])
             .unpivot("__v", cols, "column_name", "value")
             .filter(F.col("value").isNotNull() & F.col("__v").isNotNull()))
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    quart = counts.join(exact_quantiles(long, ["column_name", "value"], "__v", [0.25, 0.5, 0.75],
-                                        ["q1", "median", "q3"]), on=["column_name", "value"], how="inner")
+    quart = (exact_quantiles(long, ["column_name", "value"], "__v", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+                             moments=True)
+             .withColumnRenamed("count", "rows"))
     quart = quart.withColumns({
         "__lo": F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1")),
         "__hi": F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1")),

@@ -86,13 +86,15 @@ def describe(df: DataFrame, columns=None) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"),
                  F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias("__v"))
         for c in cols])).alias("s")).select("s.*")
-    moments = long.groupBy("column_name").agg(
-        F.count("__v").cast("long").alias("count"), F.avg("__v").alias("mean"),
-        F.stddev_samp("__v").alias("std"), F.min("__v").alias("min"), F.max("__v").alias("max"))
-    quarts = exact_quantiles(long, ["column_name"], "__v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    return (moments.join(quarts, on="column_name", how="left")
-            .select("column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-                    "min", "q25", "q50", "q75", "max"))
+    # The moments come from the quantiles' own summary pass; columns without values keep a
+    # row with a zero count.
+    stats = exact_quantiles(long, ["column_name"], "__v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"],
+                            moments=True)
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    count = F.coalesce(F.col("count"), F.lit(0).cast("long"))
+    return (names.join(F.broadcast(stats), on="column_name", how="left")
+            .select("column_name", count.alias("count"), "mean",
+                    F.when(count >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max"))
 
 
 def approx_quantiles(df: DataFrame, columns=None, accuracy: int = 10_000) -> DataFrame:

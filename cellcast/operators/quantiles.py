@@ -44,11 +44,24 @@ BRACKET_ACCURACY = 10_000
 BRACKET_MARGIN = 3.0
 
 
+MOMENT_COLUMNS = ("count", "mean", "std", "min", "max")
+
+
+def _moments() -> list[F.Column]:
+    """Value count, mean, sample deviation, min and max of ``__v``."""
+    v = F.col("__v")
+    return [F.count(v).cast("long").alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), F.max(v).alias("max")]
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                    names: list[str] | None = None, method: str = "auto") -> DataFrame:
+                    names: list[str] | None = None, method: str = "auto", moments: bool = False) -> DataFrame:
     """One row per group with one column per probability (default names ``q0``, ``q1``, ...);
     nulls in ``value_col`` are left out. Groups without values get no row.
 
+    ``moments`` adds the columns of ``MOMENT_COLUMNS`` (value count, mean, sample deviation,
+    min, max), taken from an aggregate pass the method makes anyway.
+
     ``method``: ``"memory"`` uses Spark's ``percentile`` aggregate (a group's distinct values
     in one buffer), ``"sort"`` and ``"bracket"`` the methods of the module docstring, and
     ``"auto"`` picks ``memory`` only when an approximate distinct count shows every group
@@ -58,17 +71,19 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
     pairs = (df.select(F.struct(F.lit(0).alias("__one"), *group_cols).alias("__g"),
                        F.col(value_col).cast("double").alias("__v"))
              .filter(F.col("__v").isNotNull()))
+    extra = list(MOMENT_COLUMNS) if moments else []
     summary = None
     if method in ("auto", "bracket"):
-        summary = _bracket_summary(pairs, probs)
+        summary = _bracket_summary(pairs, probs, moments)
         if method == "auto":
             widest = summary.agg(F.max("__d")).first()[0] or 0
             method = "memory" if widest <= IN_MEMORY_DISTINCT_MAX else "bracket"
     if method == "memory":
         per_group = pairs.groupBy("__g").agg(
-            F.percentile("__v", F.array(*[F.lit(float(p)) for p in probs])).alias("__q"))
+            F.percentile("__v", F.array(*[F.lit(float(p)) for p in probs])).alias("__q"),
+            *(_moments() if moments else []))
         return per_group.select(*[F.col("__g")[c].alias(c) for c in group_cols],
-                                *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+                                *[F.col("__q")[i].alias(n) for i, n in enumerate(names)], *extra)
     if method == "bracket":
         qs = _bracketed(pairs, summary, probs)
     elif method == "sort":
@@ -77,8 +92,13 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         raise ValueError(f"unknown method {method!r}")
     # One short array per group (one entry per probability), ordered by probability index.
     per_group = qs.groupBy("__g").agg(F.sort_array(F.collect_list(F.struct("i", "__q"))).alias("__qs"))
+    if moments:
+        # One row per group: from the checkpointed summary, or one more pass for ``sort``.
+        stats = (summary.select("__g", *extra) if summary is not None
+                 else pairs.groupBy("__g").agg(*_moments()))
+        per_group = per_group.join(stats, on="__g", how="inner")
     return per_group.select(*[F.col("__g")[c].alias(c) for c in group_cols],
-                            *[F.col("__qs")[i]["__q"].alias(n) for i, n in enumerate(names)])
+                            *[F.col("__qs")[i]["__q"].alias(n) for i, n in enumerate(names)], *extra)
 
 
 def _rank_columns(n: F.Column, p: float) -> tuple[F.Column, F.Column, F.Column]:
@@ -122,15 +142,16 @@ def _sorted(pairs: DataFrame, probs: list[float]) -> DataFrame:
     return _pick(collapsed, ["__g"], ranks)
 
 
-def _bracket_summary(pairs: DataFrame, probs: list[float]) -> DataFrame:
-    """Per group: count ``__n``, approximate distinct count ``__d`` and the bracket bounds
-    ``__b`` (lower bounds of all probabilities, then upper bounds). Checkpointed: it is small
-    and read several times."""
+def _bracket_summary(pairs: DataFrame, probs: list[float], moments: bool = False) -> DataFrame:
+    """Per group: count ``__n``, approximate distinct count ``__d``, the bracket bounds ``__b``
+    (lower bounds of all probabilities, then upper bounds) and, when asked, the moments.
+    Checkpointed: it is small and read several times."""
     margin = BRACKET_MARGIN / BRACKET_ACCURACY
     bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
     return (pairs.groupBy("__g").agg(
         F.count(F.lit(1)).alias("__n"), F.approx_count_distinct("__v").alias("__d"),
-        F.percentile_approx("__v", bounds, BRACKET_ACCURACY).alias("__b"))
+        F.percentile_approx("__v", bounds, BRACKET_ACCURACY).alias("__b"),
+        *(_moments() if moments else []))
         .checkpoint(eager=True))
 
 

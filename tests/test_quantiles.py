@@ -78,3 +78,18 @@ def test_no_groups_and_empty(spark, method):
     assert tuple(r) == (1.75, 2.5, 4.75)
     empty = spark.createDataFrame([(None,)], "v double")
     assert exact_quantiles(empty, [], "v", [0.5], method=method).count() == 0
+
+
+@pytest.mark.parametrize("method", ["memory", "sort", "bracket", "auto"])
+def test_moments_match_pandas(spark, method):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    out = exact_quantiles(df, ["g"], "v", [0.5], ["median"], method=method, moments=True).collect()
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
+    assert len(out) == pdf["g"].fillna("<null>").nunique()
+    for r in out:
+        vals = pdf[pdf["g"].isna()]["v"] if r["g"] is None else pdf[pdf["g"] == r["g"]]["v"]
+        assert r["count"] == len(vals) and r["median"] == pytest.approx(vals.median())
+        assert r["mean"] == pytest.approx(vals.mean()) and r["min"] == vals.min() and r["max"] == vals.max()
+        if len(vals) >= 2:
+            assert r["std"] == pytest.approx(vals.std())
