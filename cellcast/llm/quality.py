@@ -17,7 +17,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm.expressions import UPPER, bind, code_points_of, share
+from cellcast.llm.expressions import bind, share
 from cellcast.sources.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
@@ -32,16 +32,23 @@ SAMPLE_ROWS = 2_000
 
 def split_words(text: Column) -> Column:
     """Words between white space."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    spaced = F.coalesce(text, F.lit(""))
+    for space in SPACES[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that are equal to an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
-                     lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.rlike(line, F.lit(f"[^{SPACES}]")))
     return bind(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
 
 
+def only(text: Column, characters: str) -> Column:
+    """How many code points of ``text`` are in a class of characters, best for rare ones."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
+
 def repeated_words(words: Column) -> Column:
     """Words inside a window of ``WINDOW`` words that occurs at least twice in the text."""
     def windows(hashes: Column) -> Column:
@@ -77,8 +84,8 @@ def measures(text: Column) -> Column:
     filled = F.coalesce(text, F.lit(""))
     return bind(split_words(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
-        F.length(F.translate(filled, SPACES, "")).cast("long").alias("word_chars"),
-        code_points_of(filled, SYMBOLS).cast("long").alias("n_symbols"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        only(filled, SYMBOLS).cast("long").alias("n_symbols"),
         duplicate_lines(text).cast("long").alias("n_dup_lines"),
         repeated_words(words).cast("long").alias("n_repeat_words")))
 
@@ -90,17 +97,14 @@ def base_failed(m: Column) -> Column:
 def rules(text: Column, m: Column) -> dict[str, Column]:
     """What rejects a document that passed the base rules. The limits are wide: each is far
     outside what prose, lists or code comments reach."""
-    lines = F.size(F.split(text, "\n"))
-    capitals = code_points_of(text, UPPER)
-    small = code_points_of(text, UPPER.lower())
-    digits = code_points_of(text, "0123456789")
+    dots = F.length(text) - F.length(F.replace(text, F.lit("..."), F.lit("")))
     return {
         "symbols": share(m.n_symbols, m.n_words) > 0.25,
         "word_length": ~share(m.word_chars, m.n_words).between(2.0, 25.0),
-        "duplicate_lines": (m.n_dup_lines >= 3) & (share(m.n_dup_lines, lines) > 0.4),
-        "capitals": share(capitals, capitals + small) > 0.7,
-        "digits": share(digits, m.word_chars) > 0.5,
-        "ellipsis": share(F.size(F.split(text, r"\.\.\.|…")) - 1, m.n_words) > 0.1,
+        "duplicate_lines": (m.n_dup_lines >= 3) & (m.n_dup_lines > 0.4 * F.size(F.split(text, "\n"))),
+        "capitals": only(text, "A-Z") > 0.6 * m.word_chars,
+        "digits": only(text, "0-9") > 0.5 * m.word_chars,
+        "ellipsis": dots > 0.3 * m.n_words,
     }
 
 
