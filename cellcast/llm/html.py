@@ -185,8 +185,11 @@ class BlockReader(HTMLParser):
 
 
 def main_text(html: str | None, tree: tuple | float) -> str:
+    html = html or ""
+    if (cut := html.rfind("<")) > html.rfind(">") and re.match("[A-Za-z/!]", html[cut + 1:]):
+        html = html[:cut]  # a tag that the page's end cuts off
     reader = BlockReader()
-    reader.feed(html or "")
+    reader.feed(html)
     reader.close()
     reader.end_block()
     sizes = [(0, 0.0)] + [(words, linked / words) for _, words, linked, _, _ in reader.blocks] + [(0, 0.0)]
