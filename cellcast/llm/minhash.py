@@ -7,9 +7,10 @@ million. The samples are also folded into a parity bitmap, the odd sketch: the m
 the more bits of two sketches differ, which drops most false candidates before any text is read
 again. What is left is decided by the exact similarity of the full sets.
 
-Candidates are formed in two steps, so that a large group of copies never turns into all its pairs:
-first each band's documents are compared with the band's smallest document; then only documents
-that are still apart from others of their band are compared with those.
+Candidates are formed in steps, so that a large group of copies never turns into all its pairs:
+first each band's documents are compared with the band's smallest document, then with another one
+that differs between bands; only documents that are still apart from others of their band are
+compared with all of those.
 
 Null and empty texts have no shingles and link with nothing. A document without an id links with
 nothing either. Rows that repeat an id and its text count as one document.
@@ -35,8 +36,10 @@ MIN_SIMILARITY_PERCENT = 75
 
 BANDS = 32
 BAND_ROWS = 4
-SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 512
+
+# The odd sketch folds more samples than the bands use, for a sharp estimate.
+SAMPLES = 512
+SKETCH_BITS = 1_024
 
 _random = np.random.default_rng(20_240_229)
 FACTORS = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -44,7 +47,7 @@ OFFSETS = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
 BAND_FACTORS = _random.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 # Shingles that are hashed at once; keeps the working set of a long text small.
-STRIP = 1_024
+STRIP = 256
 
 SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>"
 
@@ -74,7 +77,7 @@ def samples(hashes: np.ndarray) -> np.ndarray:
 def band_keys(sampled: np.ndarray) -> np.ndarray:
     """One key for each band, distinct between bands."""
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for factor, column in zip(BAND_FACTORS, sampled.reshape(BANDS, BAND_ROWS).T.astype(np.uint64)):
+    for factor, column in zip(BAND_FACTORS, sampled[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T.astype(np.uint64)):
         keys = (keys ^ column) * factor
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64)
@@ -136,6 +139,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def with_heads(members: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
+    """Adds to the members of bands of three and more their component, and the band's first document
+    in an order with its component. In a band of two, both have met already."""
+    found = (members.where("n > 2").select("band", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .select("band", "id", F.coalesce("component", "id").alias("component")))
+    first = found.groupBy("band").agg(F.min(F.struct(order.alias("place"), "id", "component")).alias("first"))
+    return found.join(first.select("band", F.col("first.id").alias("head"),
+                                   F.col("first.component").alias("head_component")), "band")
+
+
 def near_documents(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """For rows with ``doc_id`` and ``text``: size of the shingle set, component and whether to keep
     the document, which holds for the smallest id of each component."""
@@ -156,11 +169,16 @@ def near_documents(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> Da
     links = settled(confirmed(stars, docs, percent))
     groups = connected_components(links)
 
-    # Bands of two are settled. In larger ones, whoever isn't with the head meets all that it isn't with.
-    grouped = (members.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("band", "head", "id", F.coalesce("component", "id").alias("component")))
-    of_head = grouped.where("id = head").select("band", F.col("component").alias("head_component"))
-    grouped = grouped.join(of_head, "band")
+    # A second, differing document of each band catches most that only the first one is too far from.
+    grouped = with_heads(members, groups, F.xxhash64("id", "band"))
+    again = grouped.where("component != head_component").select(
+        F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct()
+    again = with_set(with_set(again, "b"), "a").where(maybe_similar("set_a", "set_b", percent)).select("a", "b")
+    links = settled(links.union(confirmed(again, docs, percent)))
+    groups = connected_components(links)
+
+    # Whoever still isn't with the head of its band meets all that it isn't with.
+    grouped = with_heads(members, groups, F.col("id"))
     mixed = grouped.where("component != head_component").select("band").distinct()
     grouped = with_set(grouped.where("id != head").join(mixed, "band", "left_semi").withColumnRenamed("id", "a"), "a")
     one = grouped.where("component != head_component").alias("one")
