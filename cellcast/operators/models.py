@@ -136,17 +136,18 @@ def make_estimator(family: str, params: dict, label_col: str = "demand", seed: i
                                 standardization=True, maxIter=1000, tol=1e-12, **common)
     if family == "forest":
         return RandomForestRegressor(numTrees=int(p["trees"]), maxDepth=int(p["depth"]),
-                                     minInstancesPerNode=max(1, int(p["min_split"]) // 2),
+                                     minInstancesPerNode=max(1, math.ceil(int(p["min_split"]) / 2)),
                                      featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
                                      maxBins=MAX_BINS, seed=seed, **common)
+    # MLlib takes its first tree whole, as a starting model; the scaled rounds come on top of it.
     if family == "boosted_depth":
-        return GBTRegressor(maxIter=int(p["rounds"]), maxDepth=int(p["depth"]), stepSize=float(p["rate"]) / 2.0,
+        return GBTRegressor(maxIter=int(p["rounds"]) + 1, maxDepth=int(p["depth"]), stepSize=float(p["rate"]) / 2.0,
                             subsamplingRate=float(p.get("rows", 1.0)),
                             featureSubsetStrategy=_feature_share(float(p.get("features", 1.0))),
                             lossType="squared", maxBins=MAX_BINS, seed=seed, **common)
     if family == "boosted_leaves":
-        depth = min(int(p["depth"]), math.ceil(math.log2(int(p.get("leaves", 31)))))
-        return GBTRegressor(maxIter=int(p["rounds"]), maxDepth=depth, stepSize=float(p["rate"]) / 2.0,
+        depth = min(int(p["depth"]), math.floor(math.log2(int(p.get("leaves", 31)))))
+        return GBTRegressor(maxIter=int(p["rounds"]) + 1, maxDepth=depth, stepSize=float(p["rate"]) / 2.0,
                             subsamplingRate=float(p.get("rows", 1.0)), minInstancesPerNode=int(p.get("min_leaf", 20)),
                             featureSubsetStrategy="all", lossType="squared", maxBins=MAX_BINS, seed=seed, **common)
     raise ValueError(f"unknown model family: {family}")

@@ -46,25 +46,24 @@ def temporal_split(df: DataFrame, train_day: int = TRAIN_DAY, validation_day: in
                         .otherwise(F.lit("validation"))))
 
 
-def sample_n(df: DataFrame, n: int, seed: int = SAMPLE_SEED, exact_threshold: int = 200_000) -> DataFrame:
+def sample_n(df: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement, the same on every run.
 
-    Rows are ranked by a seeded hash of their values (ties broken by the values). For a large
-    ``n`` the rows are first thinned by a hash threshold with a safety margin, so the final
-    top-n sort only sees a little more than ``n`` rows.
+    Rows are ranked by a seeded hash of their values (ties broken by the values). They are first
+    thinned by a hash threshold with a safety margin, so the final top-n sort only sees a little
+    more than ``n`` rows, from however many partitions they come.
     """
     cols = list(df.columns)
     u = hash_unit(df, seed)
     keyed = df.withColumn("__u", u)
-    if n > exact_threshold:
-        total = df.count()
-        if n >= total:
-            return df
-        share = n / total
-        margin = 6.0 * (share * (1 - share) / total) ** 0.5 + 1.0 / total
-        thinned = keyed.filter(F.col("__u") < F.lit(min(1.0, share + margin)))
-        if thinned.count() >= n:
-            keyed = thinned
+    total = df.count()
+    if n >= total:
+        return df
+    share = n / total
+    margin = 6.0 * (share * (1 - share) / total) ** 0.5 + 1.0 / total
+    thinned = keyed.filter(F.col("__u") < F.lit(min(1.0, share + margin)))
+    if thinned.count() >= n:
+        keyed = thinned
     return keyed.orderBy(F.col("__u"), *cols).limit(n).drop("__u")
 
 

@@ -30,9 +30,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
+    running = SparkSession.getActiveSession()
+    if running is None or not running.conf.get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellcast-ckpt-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellcast-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

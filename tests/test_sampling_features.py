@@ -56,7 +56,7 @@ def test_sample_n_is_exact_subset_and_stable(spark, sf0001):
 
 def test_sample_n_large_path(spark, sf0001):
     obs = observations(spark, sf0001, False)
-    got = sm.sample_n(obs, 2000, exact_threshold=100).collect()
+    got = sm.sample_n(obs, 2000).collect()
     assert len(got) == 2000
     assert Counter(map(_k, got)) == Counter(map(_k, sm.sample_n(obs, 2000).collect()))
 
