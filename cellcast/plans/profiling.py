@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.operators import analytics as an
 from cellcast.operators import profile as pr
+from cellcast.operators.quantiles import exact_quantiles
 from cellcast.operators.sampling import head
-from cellcast.sources.tables import NUMERIC_OBSERVATION_COLUMNS, observations, scoring_rows
+from cellcast.sources.tables import NUMERIC_OBSERVATION_COLUMNS, nan_to_null, observations, read_table, scoring_rows
 
 
 def table_shape_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +153,20 @@ def scoring_data_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
         _long("duplicates", pr.duplicate_count(raw), [], ["rows", "duplicate_rows"]),
         _long("value_counts", pr.value_counts(raw), ["column_name", "value"], ["count"]),
     ])
+
+
+# Numeric columns whose number of distinct values grows with their table.
+UNBOUNDED_COLUMNS = (("demand_obs", "Index"), ("demand_obs", "demand"), ("score_rows", "Index"))
+
+
+def exact_quantiles_large_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles of the columns with unbounded distinct values, however large they grow."""
+    values = [nan_to_null(read_table(spark, base_dir, table)).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).cast("double").alias("value"))
+        for table, column in UNBOUNDED_COLUMNS]
+    pairs = reduce(DataFrame.union, values)
+    keys = ["table_name", "column_name"]
+    found = exact_quantiles(pairs, keys, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], moments=True)
+    names = spark.createDataFrame(UNBOUNDED_COLUMNS, "table_name string, column_name string")
+    return names.join(found, keys, "left").select(
+        *keys, F.coalesce("count", F.lit(0)).cast("long").alias("count"), "q25", "q50", "q75")
