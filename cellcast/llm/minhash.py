@@ -5,7 +5,9 @@ shingle. Equal sets are first taken together. Sets that agree in one of 32 bands
 samples become candidates: at a similarity of 0.75 a pair is missed with a chance of about 5 in a
 million. The samples are also folded into a parity bitmap, the odd sketch: the more samples differ,
 the more bits of two sketches differ, which drops most false candidates before any text is read
-again. What is left is decided by the exact similarity of the full sets.
+again. A second sketch, of the whole set, never differs in more bits than the sets do in shingles:
+it drops most of what the first one leaves among short texts, and no true pair. What is left is
+decided by the exact similarity of the full sets.
 
 Candidates are formed in steps, so that a large group of copies never turns into all its pairs:
 first each band's documents are compared with the band's smallest document, then with another one
@@ -49,7 +51,8 @@ BAND_FACTORS = _random.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uin
 # Shingles that are hashed at once; keeps the working set of a long text small.
 STRIP = 256
 
-SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>"
+SKETCH = ("doc_id long, n_shingles long, set_id binary, bands array<long>, sample_bits array<long>, "
+          "set_bits array<long>")
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -83,9 +86,9 @@ def band_keys(sampled: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def odd_sketch(sampled: np.ndarray) -> np.ndarray:
-    """Parity of how many samples fall on each bit."""
-    place = ((sampled ^ OFFSETS) * np.uint32(0x9E3779B1)) >> np.uint32(32 - int(math.log2(SKETCH_BITS)))
+def odd_sketch(values: np.ndarray) -> np.ndarray:
+    """Parity of how many 32-bit values fall on each bit."""
+    place = (values * np.uint32(0x9E3779B1)) >> np.uint32(32 - int(math.log2(SKETCH_BITS)))
     return np.packbits(np.bincount(place, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
 
 
@@ -107,10 +110,10 @@ def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(found):
                 sampled = samples(found)
                 rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()),
-                             band_keys(sampled), odd_sketch(sampled)))
+                             band_keys(sampled), odd_sketch(sampled ^ OFFSETS), odd_sketch(found.astype(np.uint32))))
             else:
-                rows.append((doc_id, 0, None, None, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "bands", "bits"])
+                rows.append((doc_id, 0, None, None, None, None))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "bands", "sample_bits", "set_bits"])
 
 
 def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,13 +121,16 @@ def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
 
 
+def differing_bits(a: Column, b: Column) -> Column:
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def maybe_similar(a: str, b: str, percent: int) -> Column:
-    """Whether two sketched sets, given as struct columns, can be similar enough by size and sketch."""
+    """Whether two sketched sets, given as struct columns, can be similar enough by size and sketches."""
     a, b = F.col(a), F.col(b)
-    differing = sum((F.bit_count(F.get(a.bits, F.lit(i)).bitwiseXOR(F.get(b.bits, F.lit(i))))
-                     for i in range(SKETCH_BITS // 64)), F.lit(0))
     return ((100 * F.least(a.n_shingles, b.n_shingles) >= percent * F.greatest(a.n_shingles, b.n_shingles))
-            & (differing <= most_different_bits(percent / 100)))
+            & ((100 + percent) * differing_bits(a.set_bits, b.set_bits) <= (100 - percent) * (a.n_shingles + b.n_shingles))
+            & (differing_bits(a.sample_bits, b.sample_bits) <= most_different_bits(percent / 100)))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -156,8 +162,8 @@ def near_documents(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> Da
     sketched = settled(docs.mapInPandas(sketch, SKETCH))
     sets = sketched.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     firsts = settled(sketched.join(sets, "set_id").where("doc_id = first_id").dropDuplicates(["doc_id"])
-                     .select(F.col("doc_id").alias("id"), F.struct("n_shingles", "bits").alias("set"), "bands"))
-    banded = firsts.select("id", F.explode("bands").alias("band"))
+                     .select(F.col("doc_id").alias("id"), F.struct("n_shingles", "bands", "sample_bits", "set_bits").alias("set")))
+    banded = firsts.select("id", F.explode("set.bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     members = settled(banded.join(heads, "band"))
 
@@ -177,8 +183,9 @@ def near_documents(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> Da
     links = settled(links.union(confirmed(again, docs, percent)))
     groups = connected_components(links)
 
-    # Whoever still isn't with the head of its band meets all that it isn't with.
-    grouped = with_heads(members, groups, F.col("id"))
+    # Whoever still isn't with the head of its band meets all that it isn't with. Two that share
+    # several bands meet in one of them only: if that one's head is among them, they have met before.
+    grouped = settled(with_heads(members, groups, F.col("id")))
     mixed = grouped.where("component != head_component").select("band").distinct()
     grouped = with_set(grouped.where("id != head").join(mixed, "band", "left_semi").withColumnRenamed("id", "a"), "a")
     one = grouped.where("component != head_component").alias("one")
@@ -186,7 +193,9 @@ def near_documents(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> Da
                            F.col("set_a").alias("set_b"), (F.col("component") != F.col("head_component")).alias("apart"))
     rest = one.join(other, "band").where(
         (F.col("component") != F.col("component_b")) & (~F.col("apart") | (F.col("a") < F.col("b")))
-        & maybe_similar("set_a", "set_b", percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        & maybe_similar("set_a", "set_b", percent)
+        & (F.array_min(F.array_intersect("set_a.bands", "set_b.bands")) == F.col("band"))
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = confirmed(rest, docs, percent)
     components = connected_components(links.union(more))
 
