@@ -96,5 +96,5 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     for size, changed in ((1, 1), (40, 3), (150, 30), (5_000, 900)):
         one = rng.integers(0, 1 << 63, size, np.uint64)
         other = np.append(one[changed:], rng.integers(0, 1 << 63, changed, np.uint64))
-        bits = np.bitwise_xor(*(minhash.odd_sketch(s.astype(np.uint32)) for s in (one, other)))
+        bits = np.bitwise_xor(*(minhash.odd_sketch(s.astype(np.uint32)).view(np.uint64) for s in (one, other)))
         assert np.bitwise_count(bits).sum() <= 2 * changed
