@@ -13,7 +13,9 @@ any others.
 
 from __future__ import annotations
 
+import functools
 import os
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -30,9 +32,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2_048
 END = np.zeros(1, "<u4").tobytes()
 
-# Texts that are tokenized together, and words whose ids a task remembers.
+# Texts whose pieces are passed on together, and words whose ids a worker remembers.
 GROUP_TEXTS = 500
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 # Pieces that are ranked in one group.
 RANK_GROUP = 500_000
@@ -40,51 +42,64 @@ RANK_GROUP = 500_000
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class WordEncoder:
-    """Token ids of texts by a tokenizer that drops white space. No token spans white space, so each
-    word is encoded once and remembered."""
+# How byte-level tokenizers write bytes: printable ones as the character of that number, the others
+# in order as the characters from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = dict(zip(sorted(set(range(256)) - PRINTABLE), range(256, 512)))
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
-    MARK = "\x01"
+
+class WordEncoder(dict):
+    """Token ids of texts by a byte-level tokenizer that lower-cases and drops white space. No token
+    spans white space, so each word is encoded once and remembered.
+
+    Words of Latin letters, also before punctuation, go straight to the merges. All others take the
+    tokenizer's whole way."""
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-        self.mark = self.ids(self.MARK)
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def learn(self, words: set[str]) -> None:
-        """Encodes words in one go, with a mark between them."""
-        plain = [word for word in words if self.MARK not in word]
-        self.known.update((word, self.ids(word).tobytes()) for word in words.difference(plain))
-        found = self.ids(f" {self.MARK} ".join([*plain, ""]))
-        ends = np.flatnonzero(found == self.mark[0])
-        starts = np.append(0, ends[:-1] + 1)
-        data = found.tobytes()
-        self.known.update(zip(plain, [data[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist())]))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
-        if new:
-            self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.merges = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        plain = word.rstrip(PUNCTUATION)
+        lower = plain.lower()
+        if lower.isalpha() and max(lower) < "\u0300":
+            if not lower.isascii():
+                lower = lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = [token.id for token in self.merges.tokenize(lower)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
+            if len(plain) < len(word):
+                found += self[word[len(plain):]]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, which keeps the words of its earlier tasks."""
+    return WordEncoder(path)
 
 
 def tokenize(path: str, capacity: int = CAPACITY) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Token ids of each document with the end mark, cut into pieces of at most ``capacity``."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         for batch in batches:
             for start in range(0, len(batch), GROUP_TEXTS):
                 group = batch.iloc[start:start + GROUP_TEXTS]
                 rows = []
-                for doc_id, ids in zip(group["doc_id"], encoder.encode(group["text"].tolist())):
-                    ids += END
+                for doc_id, text in zip(group["doc_id"], group["text"]):
+                    ids = encoder.encode(text) + END
                     for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[first:first + 4 * capacity]
                         rows.append((doc_id, piece, first // 4, len(part) // 4, part))
