@@ -125,6 +125,17 @@ def test_packing_matches_tokenizer_and_best_fit(docs):
     assert max(filled.values()) <= 2048
 
 
+def test_remembered_words_have_the_ids_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    tokenizer, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
+    tokenizer.encode_special_tokens = True
+    letters = [chr(point) for point in range(1, 0x600)]
+    words = [a + end for a in letters for end in ("", "b.", "B,", "'s", "!!", "'")]
+    for word in [*words, "İstanbul", "ΟΔΟΣ.", "a\u0301b", "x...", "(x)", "ﬁn", "<|endoftext|>"]:
+        ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        assert encoder.encode(word) == encoder.encode(word) == ids, word
+
+
 def test_packing_plan_equals_one_by_one_best_fit():
     random = np.random.default_rng(3)
     for _ in range(50):
