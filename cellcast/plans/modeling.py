@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import logging
 import time
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from cellcast.plans.features import cv_folds
 from cellcast.session import work_dir
 from cellcast.sources.tables import OBSERVATION_COLUMNS, observations
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Bundle:
@@ -164,7 +167,7 @@ def train(spark: SparkSession, base_dir: str, bundle_path: str, fast: bool = Tru
     on ties), saves the bundle and the winner's importance table, and returns the leaderboard.
 
     The best candidate of each family is refitted on all training rows; the winner is not
-    refitted on validation rows. A family that fails is left out; if all fail, this raises.
+    refitted on validation rows. A family that fails is logged and left out; if all fail, this raises.
     """
     obs = observations(spark, base_dir)
     train_rows, valid_rows = _split_rows(obs)
@@ -182,7 +185,7 @@ def train(spark: SparkSession, base_dir: str, bundle_path: str, fast: bool = Tru
                 m = md.regression_metrics(md.predict(res.model, valid)).first()
                 results.append((family, res, m))
             except Exception:
-                continue
+                log.exception("model family %s failed to train and is left out", family)
     finally:
         data.unpersist()
         valid.unpersist()
