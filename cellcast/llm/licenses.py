@@ -3,7 +3,7 @@
 A text is reduced to its lower-cased words. Three base phrases are counted everywhere. On top,
 every license name of ``LICENSES`` is looked for in five forms (``FORMS``), some 250 regular
 expressions in all, but a rule's expression only runs where the license's keyword occurs, and no
-rule runs where the text has no word that license notes use at all. Overlapping finds are
+rule runs where the text has nothing that any name or base phrase needs. Overlapping finds are
 resolved from left to right: a find inside another one is suppressed, and of two that overlap in
 part the one with the higher priority stays.
 
@@ -13,6 +13,7 @@ Null and empty texts have no words, labels or finds, and a score of 0.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,6 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 BASE_SCORE = 0.5
 
-# A text without any of these has no license note.
-HINTS = ("licen", "rights reserved", "copyright", "cc by", "public domain", "cc0")
-
 # Label | keyword that must occur | name as a pattern over lower-cased words.
 LICENSES = r"""
 apache-2.0 | apache | apache(?: software)? licen[cs]e(?: version| v)? 2(?: 0)?
@@ -76,13 +74,13 @@ ncsa | ncsa | (?:university of illinois )?ncsa(?: open source)? licen[cs]e
 odbl-1.0 | database | open (?:data commons open )?database licen[cs]e(?: version)?(?: 1 0)?
 odc-by-1.0 | attribution | open data commons attribution licen[cs]e(?: version)?(?: 1 0)?
 cc0-1.0 | cc0 | (?:creative commons )?cc0(?: 1 0)?(?: universal)?
-cc-by | cc | cc by(?: [1234] [05])?
-cc-by-sa | cc | cc by sa(?: [1234] [05])?
-cc-by-nc | cc | cc by nc(?: [1234] [05])?
-cc-by-nd | cc | cc by nd(?: [1234] [05])?
-cc-by-nc-sa | cc | cc by nc sa(?: [1234] [05])?
-cc-by-nc-nd | cc | cc by nc nd(?: [1234] [05])?
-public-domain | domain | (?:the )?public domain
+cc-by | cc by | cc by(?: [1234] [05])?
+cc-by-sa | cc by | cc by sa(?: [1234] [05])?
+cc-by-nc | cc by | cc by nc(?: [1234] [05])?
+cc-by-nd | cc by | cc by nd(?: [1234] [05])?
+cc-by-nc-sa | cc by | cc by nc sa(?: [1234] [05])?
+cc-by-nc-nd | cc by | cc by nc nd(?: [1234] [05])?
+public-domain | public domain | (?:the )?public domain
 """
 
 # Form of a license note with its score, from the most to the least certain; the place in this
@@ -99,12 +97,25 @@ FORMS = (
 RULE_TYPE = "array<struct<label:string,keyword:string,pattern:string,priority:int,score:double>>"
 
 
+def license_names() -> list[list[str]]:
+    """Label, keyword and pattern of every license name."""
+    return [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
+
+
+def hints() -> list[str]:
+    """What a text must hold one of to have any license note: the base phrases, "licen", and the
+    keywords of names that can do without the word license."""
+    def needed(name: str) -> str:
+        return re.sub(r"\(\?:[^()]*\)\?", "", name)
+
+    return sorted({*BASE_PHRASES, "licen", *(keyword for _, keyword, name in license_names() if "licen" not in needed(name))})
+
+
 def rules() -> list[dict]:
     """Every license name in every form, in order of priority."""
-    names = [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
     return [{"label": label, "keyword": keyword, "priority": priority, "score": score,
              "pattern": rf"(?<= )(?:{form.format(name=name)})(?= )"}
-            for priority, (form, score) in enumerate(FORMS) for label, keyword, name in names]
+            for priority, (form, score) in enumerate(FORMS) for label, keyword, name in license_names()]
 
 
 def normal_words(text: Column) -> Column:
@@ -168,7 +179,7 @@ def scan(text: Column) -> Column:
 
     def look(words: Column) -> Column:
         hinted = F.lit(False)
-        for hint in HINTS:
+        for hint in hints():
             hinted = hinted | F.contains(words, F.lit(hint))
         spans = F.transform(resolve(finds(words)), lambda s: F.struct(
             s.start.alias("start"), (-s.back).alias("end"), s.label.alias("label"), s.score.alias("score")))

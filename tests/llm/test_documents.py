@@ -72,6 +72,15 @@ def test_license_finds_inside_others_are_suppressed(spark):
         [(0, 5, "mit")], [(0, 5, "cc-by-nc")], [(0, 7, "apache-2.0")]]
 
 
+def test_license_names_without_the_word_license_are_found(spark):
+    texts = {"released under the GNU GPL v3": ("gpl", 0.95), "distributed under BSD 3-Clause": ("bsd-3-clause", 0.95),
+             "uses FreeBSD code": ("bsd-2-clause", 0.6), "see original BSD": ("bsd-4-clause", 0.6),
+             "WTFPL version 2": ("wtfpl", 0.6), "under CDDL 1.1": ("cddl-1.0", 0.6), "now CC0": ("cc0-1.0", 0.6),
+             "in the public domain": ("public-domain", 0.6)}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licenses.scan(F.col("text")).alias("s")).collect()
+    assert {row.text: tuple((s.label, s.score) for s in row.s.spans) for row in rows} == {t: (found,) for t, found in texts.items()}
+
+
 def test_url_rules_and_learned_verdict(spark):
     expected = {
         None: (None, "allow"), "no scheme": (None, "allow"), "http://a.net/x": ("net/", "block"),
