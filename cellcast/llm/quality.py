@@ -17,11 +17,17 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm.expressions import bind, share
+from cellcast.llm.expressions import bind
 from cellcast.sources.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+
+# Scripts that don't put spaces between words, as ranges of a character class: Thai, Lao, Tibetan,
+# Burmese, Khmer and their neighbours, kana, Han, and the signs and wide forms used with them.
+UNSPACED = (r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{19FF}\x{1A20}-\x{1AAF}\x{2E80}-\x{312F}\x{31A0}-\x{31FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{A9E0}-\x{A9FF}\x{AA60}-\x{AA7F}\x{F900}-\x{FAFF}\x{FF00}-\x{FF9F}"
+            r"\x{1B000}-\x{1B16F}\x{20000}-\x{3FFFF}")
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -96,15 +102,20 @@ def base_failed(m: Column) -> Column:
 
 def rules(text: Column, m: Column) -> dict[str, Column]:
     """What rejects a document that passed the base rules. The limits are wide: each is far
-    outside what prose, lists or code comments reach."""
+    outside what prose, lists or code comments reach. Where a limit is for each word, every
+    character of a script without spaces between words counts as one more word."""
+    def more_than(limit: float, amount: Column) -> Column:
+        # Few texts pass the first limit, so few have their characters counted.
+        return (amount > limit * m.n_words) & (amount > limit * (m.n_words + only(text, UNSPACED)))
+
     dots = F.length(text) - F.length(F.replace(text, F.lit("..."), F.lit("")))
     return {
-        "symbols": share(m.n_symbols, m.n_words) > 0.25,
-        "word_length": ~share(m.word_chars, m.n_words).between(2.0, 25.0),
+        "symbols": more_than(0.25, m.n_symbols),
+        "word_length": (m.word_chars < 2 * m.n_words) | more_than(25, m.word_chars),
         "duplicate_lines": (m.n_dup_lines >= 3) & (m.n_dup_lines > 0.4 * F.size(F.split(text, "\n"))),
         "capitals": only(text, "A-Z") > 0.6 * m.word_chars,
         "digits": only(text, "0-9") > 0.5 * m.word_chars,
-        "ellipsis": dots > 0.3 * m.n_words,
+        "ellipsis": more_than(0.3, dots),
     }
 
 

@@ -55,6 +55,21 @@ def test_quality_verdict_does_not_depend_on_the_order_of_rules(docs):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def rejecting_rules(spark, texts: list[str]) -> list[str | None]:
+    rows = quality.judge(spark.createDataFrame(list(enumerate(texts)), "i int, text string"), order=[
+        "symbols", "word_length", "duplicate_lines", "capitals", "digits", "ellipsis"]).select("row.i", "rejected_by").collect()
+    return [row.rejected_by for row in sorted(rows)]
+
+
+def test_quality_keeps_prose_of_scripts_without_spaces(spark):
+    # Made-up lines, numbered so that none repeats.
+    lines = ["今年春天我们在河边种了许多树，孩子们每天放学以后都去给它们浇水，增长了{}%。", "春になると川のそばにたくさんの花が咲いて、町の人たちが毎日散歩に来ます{}。",
+             "ในฤดูใบไม้ผลิชาวบ้านปลูกต้นไม้ริมแม่น้ำและเด็กๆมารดน้ำทุกวันหลังเลิกเรียน{}"]
+    texts = ["\n".join(line.format(i) for i in range(12)) for line in lines]
+    blob = " ".join(f"{i}" + "qwertzuiop" * 4 for i in range(12))
+    assert rejecting_rules(spark, [*texts, blob, blob + " 漢字"]) == [None, None, None, "word_length", "word_length"]
+
+
 def test_license_places_match_brute_force(docs):
     for row in docs.select("doc_id", licenses.scan(F.col("text")).alias("scan")).collect():
         text = re.sub("[A-Z]", lambda m: m[0].lower(), TEXTS[row.doc_id] or "")
