@@ -108,12 +108,15 @@ def rules(text: Column, m: Column) -> dict[str, Column]:
         # Few texts pass the first limit, so few have their characters counted.
         return (amount > limit * m.n_words) & (amount > limit * (m.n_words + only(text, UNSPACED)))
 
-    dots = F.length(text) - F.length(F.replace(text, F.lit("..."), F.lit("")))
+    # Three dots or one sign for them: an ellipsis counts three either way.
+    dots = F.length(text) * 4 - F.length(F.replace(text, F.lit("..."), F.lit(""))) - 3 * F.length(
+        F.replace(text, F.lit("\u2026"), F.lit("")))
+    small = F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}&&[^\p{Lu}]]+", ""))
     return {
         "symbols": more_than(0.25, m.n_symbols),
         "word_length": (m.word_chars < 2 * m.n_words) | more_than(25, m.word_chars),
         "duplicate_lines": (m.n_dup_lines >= 3) & (m.n_dup_lines > 0.4 * F.size(F.split(text, "\n"))),
-        "capitals": only(text, "A-Z") > 0.6 * m.word_chars,
+        "capitals": 3 * only(text, r"\p{Lu}") > 7 * small,  # over 70 % of the letters
         "digits": only(text, "0-9") > 0.5 * m.word_chars,
         "ellipsis": more_than(0.3, dots),
     }

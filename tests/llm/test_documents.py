@@ -70,6 +70,14 @@ def test_quality_keeps_prose_of_scripts_without_spaces(spark):
     assert rejecting_rules(spark, [*texts, blob, blob + " 漢字"]) == [None, None, None, "word_length", "word_length"]
 
 
+def test_quality_rejects_ellipses_and_capitals_among_other_signs(spark):
+    # Made-up texts; the last two hold few capitals among their letters.
+    texts = [" ".join(f"teaser{i} more\u2026" for i in range(12)), " ".join(f"teaser{i} more..." for i in range(12)),
+             " ".join(f"BUY{i}000!!! NOW" for i in range(12)), " ".join(f"KÄSE{i} ÜBER ÖL" for i in range(12)),
+             " ".join(f"buy{i}000 Now" for i in range(12)), " ".join(f"Мы{i} купили дом в США" for i in range(12))]
+    assert rejecting_rules(spark, texts) == ["ellipsis", "ellipsis", "capitals", "capitals", None, None]
+
+
 def test_license_places_match_brute_force(docs):
     for row in docs.select("doc_id", licenses.scan(F.col("text")).alias("scan")).collect():
         text = re.sub("[A-Z]", lambda m: m[0].lower(), TEXTS[row.doc_id] or "")
