@@ -27,8 +27,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language, or without one that most words are in."""
+    """Drops documents without a language, or without one that most words are in. Where no document
+    is labelled, there is no language to learn, and only those without a letter go."""
     model = languages.fit(docs)
+    if not model.names:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     found = docs.select(row, languages.label(docs["text"], model).alias("found"))
     return found.where((F.col("found.lang") != languages.UNKNOWN)
