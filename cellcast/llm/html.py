@@ -35,7 +35,13 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
     "related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-MAIN_TAGS = frozenset(["article", "main"])
+# Words that may stand beside them in a name: "comments-area" is an aside, "has-sidebar" is none.
+PART_WORDS = frozenset(
+    "area article bar block body bottom box container form global group header inner item items left link links "
+    "list main outer page panel post posts primary right secondary section site slot top unit wrap wrapper".split())
+MAIN_TAGS = {"main": 1, "article": 2}
+# Elements that hold the whole text, whatever their names say.
+WHOLE_TAGS = frozenset(["html", "body", *MAIN_TAGS])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "aside", "main")
@@ -129,13 +135,24 @@ def is_main(tree: tuple | float, block: tuple) -> bool:
     return tree >= 0.5
 
 
+def names_aside(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole class name, id or role names an aside part."""
+    names = (set(re.findall("[a-z]+", name)) for key, value in attrs if key in ("class", "id", "role") and value
+             for name in value.lower().split())
+    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS for words in names)
+
+
 class BlockReader(HTMLParser):
-    """Reads a page as flat blocks: text, words, words in links, in an aside part, in an article."""
+    """Reads a page as flat blocks: text, words, words in links, in an aside part, in an article.
+
+    An element that is an aside by its name only, but contains an article, may be a wrapper around the
+    main text. That is known at the end of the page, so blocks first keep the innermost such element."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, aside, main
+        self.found: list[tuple[str, int, int, bool, int, int]] = []
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, hidden, aside by tag, main, named
+        self.named = [[0, False]]  # elements named as asides: the one around it, contains an article
         self.text: list[str] = []
         self.link_words = 0
         self.in_link = False
@@ -143,10 +160,24 @@ class BlockReader(HTMLParser):
     def end_block(self):
         words = "".join(self.text).split()
         if words:
-            _, _, aside, main = self.open[-1] if self.open else ("", False, False, False)
-            self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)), aside, main))
+            _, _, aside, main, named = self.open[-1] if self.open else ("", False, False, 0, 0)
+            self.found.append((" ".join(words), len(words), min(self.link_words, len(words)), aside, main, named))
         self.text, self.link_words = [], 0
 
+    def blocks(self) -> list[tuple[str, int, int, bool, bool]]:
+        """The page's blocks. A named element with an article is a wrapper, unless the page has more
+        article text outside all named elements, as with teasers below an article."""
+        words = [0] * len(self.named)
+        for _, n, _, aside, main, named in self.found:
+            words[named] += n if main and not aside else 0
+        outside = words[0]
+        for named in range(len(self.named) - 1, 0, -1):
+            around, article = self.named[named]
+            words[around] += words[named]
+            self.named[around][1] |= article
+        drop = [False, *(not article or words[i] < outside for i, (_, article) in enumerate(self.named[1:], 1))]
+        return [(text, n, linked, aside or drop[named], main > 0) for text, n, linked, aside, main, named in self.found]
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.text.append(" ")
@@ -158,12 +189,16 @@ class BlockReader(HTMLParser):
         self.in_link = False
         if self.open and self.open[-1][0] == "p":  # a paragraph ends where the next block starts
             self.open.pop()
-        _, hidden, aside, main = self.open[-1] if self.open else ("", False, False, False)
-        marks = {word for name, value in attrs if name in ("class", "id", "role") and value
-                 for word in re.split(r"[^a-z]+", value.lower())}
+        _, hidden, aside, main, named = self.open[-1] if self.open else ("", False, False, 0, 0)
+        if tag in MAIN_TAGS:
+            # An article in another one, or named as a comment, is no sign of a wrapper.
+            self.named[named][1] |= main < 2 and not names_aside(attrs)
+        elif tag not in WHOLE_TAGS and names_aside(attrs):
+            self.named.append([named, False])
+            named = len(self.named) - 1
         # The header of an article holds its title; that of a page holds the site's.
-        aside = aside or tag in ASIDE_TAGS or (tag == "header" and not main) or bool(marks & ASIDE_WORDS)
-        self.open.append((tag, hidden or tag in HIDDEN, aside, main or tag in MAIN_TAGS))
+        aside = aside or tag in ASIDE_TAGS or (tag == "header" and not main)
+        self.open.append((tag, hidden or tag in HIDDEN, aside, max(main, MAIN_TAGS.get(tag, 0)), named))
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -192,9 +227,10 @@ def main_text(html: str | None, tree: tuple | float) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    sizes = [(0, 0.0)] + [(words, linked / words) for _, words, linked, _, _ in reader.blocks] + [(0, 0.0)]
+    blocks = reader.blocks()
+    sizes = [(0, 0.0)] + [(words, linked / words) for _, words, linked, _, _ in blocks] + [(0, 0.0)]
     return "\n".join(
-        text for i, (text, _, _, aside, main) in enumerate(reader.blocks, 1)
+        text for i, (text, _, _, aside, main) in enumerate(blocks, 1)
         if is_main(tree, (*sizes[i], *sizes[i - 1], *sizes[i + 1], aside, main)))
 
 

@@ -127,6 +127,23 @@ def test_main_text_of_pages():
     assert [html.main_text(page, tree) for page in (None, "", "<p", "<nav>only</nav>")] == ["", "", "", ""]
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    tree = html.grow(html.labelled_blocks())
+    text = "The river rose again last night and the old bridge was closed to all cars until the morning."
+    article = f"<article><h1>Title</h1><p>{text}</article>"
+    whole = f"Title\n{text}"
+    for page in (f'<body class="has-sidebar">{article}', f'<html id="menu"><body class="sidebar">{article}',
+                 f'<article class="post comments-open social"><h1>Title</h1><p>{text}</article>',
+                 f'<div class="sidebar"><div class="widget">{article}</div></div>',
+                 f'<div class="sidebar-wrapper"><main><h1>Title</h1><p>{text}</main></div>',
+                 f'<main><div class="promo">{article}</div></main>',
+                 f'{article}<div class="related-posts"><article><a href=/b>Other news</a></article></div>',
+                 f'<main>{article}<div id="comments"><article class="comment">{text * 3}</article></div></main>',
+                 f'<div class="sidebar">{article}</div><div class="comments-area"><p>{text}</div>'):
+        assert html.main_text(page, tree) == whole, page
+    assert html.main_text(f'<div class="no-sidebar"><p>{text}</p><p>{text}</p></div>', tree) == f"{text}\n{text}"
+
+
 def test_byte_bpe_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     plain = byte_bpe.encoding(path)
