@@ -124,8 +124,10 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     """The language of each word on the best path, where each change costs ``penalty``."""
     best = int(scores.sum(0).argmax())
     gains = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [best]], axis=0)])
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty:
-        return np.full(len(scores), best)  # no stretch of words gains enough for a change
+    stretch = (gains - np.minimum.accumulate(gains, axis=0)).max()
+    # The first and the last stretch can share one change, each one between them needs its own.
+    if stretch <= penalty and gains.max() + (gains[-1] - gains).max() <= penalty:
+        return np.full(len(scores), best)  # no stretches of words gain enough for their changes
     total, steps = [0.0] * scores.shape[1], []
     for row in scores.tolist():
         top = max(total)

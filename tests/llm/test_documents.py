@@ -3,6 +3,7 @@ other white space, repeats and long texts among them."""
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
@@ -215,6 +216,17 @@ def test_languages_are_learned_and_spans_found(spark):
     assert all(0 <= row.f.score <= 1 for row in rows)
 
 
+def test_language_path_is_the_best_of_all_paths():
+    assert languages.best_path(np.array([[21.0, -99, 0], [-99, 21, 0]]), 25.0).tolist() == [0, 1]
+    paths = np.array(list(itertools.product(range(3), repeat=5)))
+    changes = (np.diff(paths) != 0).sum(1)
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        scores = random.normal(0, 15, (5, 3))
+        totals = scores[np.arange(5), paths].sum(1) - 25.0 * changes
+        assert languages.best_path(scores, 25.0).tolist() == paths[totals.argmax()].tolist()
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     path = os.environ["TOKENIZER_DIR"]
