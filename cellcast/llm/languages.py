@@ -4,7 +4,7 @@ Each word gets a score per language from its character n-grams. The script of a
 the languages it may belong to. A Viterbi pass over the words, with a penalty for each change of
 language, labels spans; the language of most words is that of the text, and the score is its share.
 
-The n-gram counts are learned from labelled texts, from at most about ``TEXTS_PER_LANGUAGE`` for
+The n-gram counts are learned from distinct labelled texts, from at most about ``TEXTS_PER_LANGUAGE`` for
 each language. Texts without a letter, empty and null ones are ``und`` with a score of 0. Equal
 scores go to the first language by name.
 """
@@ -173,15 +173,15 @@ def count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learns from rows with ``text`` and ``lang``; rows without either are left out.
 
-    A language with more than ``per_language`` texts is thinned by a hash of the text to about that
-    many. What reaches the driver is one count for each language and n-gram bucket."""
-    usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    Copies of a text count once. A language with more than ``per_language`` distinct texts is thinned
+    by a hash of the text to about that many. What reaches the driver is one count for each language and n-gram bucket."""
+    usable = labelled.select("text", "lang").where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0)), np.zeros((SCRIPTS, 0), bool))
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * F.element_at(shares, F.col("lang")))
-    counted = (picked.mapInPandas(count_ngrams, "lang string, bucket int, n long")
+    picked = usable.where(F.pmod("hash", F.lit(1_000_000)) < 1_000_000 * F.element_at(shares, F.col("lang")))
+    counted = (picked.dropDuplicates(["lang", "hash"]).mapInPandas(count_ngrams, "lang string, bucket int, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(sizes)
     counts = np.zeros((BUCKETS + SCRIPTS, len(names)))

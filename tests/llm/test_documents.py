@@ -216,6 +216,14 @@ def test_languages_are_learned_and_spans_found(spark):
     assert all(0 <= row.f.score <= 1 for row in rows)
 
 
+def test_languages_of_many_copies_are_learned_from_each_text_once(spark):
+    texts = [(" ".join(a + b for b in "aeiou"), a) for a in "bcdfgklm"]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    model = languages.fit(once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60)))), per_language=10)
+    assert [languages.label_text(text, model)[0] for text, _ in texts] == [lang for _, lang in texts]
+    assert np.array_equal(model.weights, languages.fit(once).weights)
+
+
 def test_language_path_is_the_best_of_all_paths():
     assert languages.best_path(np.array([[21.0, -99, 0], [-99, 21, 0]]), 25.0).tolist() == [0, 1]
     paths = np.array(list(itertools.product(range(3), repeat=5)))
