@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.llm import languages, minhash, packing, quality
+from cellcast.llm.components import settled
 from cellcast.operators.sizing import join_small
 from cellcast.session import fresh_subdir
 from cellcast.sources.tables import read_table
@@ -20,6 +21,8 @@ from cellcast.sources.tables import read_table
 # A document stays if at least this share of its words is in one language.
 MIN_LANGUAGE_SHARE = 0.5
 
+ROW_ID = "_row_id"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a quality rule rejects."""
@@ -38,10 +41,24 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
                        & (F.col("found.score") >= MIN_LANGUAGE_SHARE)).select("row.*")
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Adds an id that stands for one text only: ``doc_id``, or new numbers if some of those repeat.
+    Of rows that repeat an id and its text, one stays. Rows without an id have none here either."""
+    repeated = settled(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    n = repeated.count()
+    if not n:
+        return docs.withColumn(ROW_ID, F.col("doc_id"))
+    again = join_small(docs, repeated, "doc_id", "left_semi", n).dropDuplicates(["doc_id", "text"])
+    rows = join_small(docs, repeated, "doc_id", "left_anti", n).unionByName(again)
+    return settled(rows.withColumn(ROW_ID, F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())))
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    copies = minhash.near_documents(docs).where("not kept").select("doc_id")
-    return join_small(docs, copies, "doc_id", "left_anti")
+    """Keeps one row of each id and text, and of those one of each group of near-duplicates."""
+    numbered = with_row_ids(docs)
+    found = minhash.near_documents(numbered.select(F.col(ROW_ID).alias("doc_id"), "text"))
+    copies = found.where("not kept").select(F.col("doc_id").alias(ROW_ID))
+    return join_small(numbered, copies, ROW_ID, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,3 +11,16 @@ def test_language_stage_keeps_texts_when_none_is_labelled(spark):
     kept = corpus_pipeline.keep_readable(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
+def test_near_duplicates_are_decided_by_id_and_text(spark):
+    def text(name: str) -> str:
+        return " ".join(f"{name}{i}" for i in range(30))
+
+    rows = [(1, text("a")), (2, text("b")), (2, text("b")), (3, text("a")), (3, text("c")), (4, text("d")), (None, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("text", "doc_id")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [(row.doc_id, row.text) for row in kept.collect()]
+    assert sorted(t for _, t in found) == [text(name) for name in "abcde"]
+    assert {(2, text("b")), (3, text("c")), (4, text("d")), (None, text("e"))} < set(found)
