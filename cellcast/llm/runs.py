@@ -144,7 +144,7 @@ def boundary_runs(grams: Grams, start: np.ndarray, cut: np.ndarray, end: np.ndar
             which, other = grams.again(level, at, *((at + shortest, at + most) if ahead else (at - most, at - shortest)))
             row, away = at_rows[which], np.abs(other - at[which])
             low = cut[row] - (0 if ahead else 1) * away
-            inside = low >= start[row]
+            inside = (low >= start[row]) & (low + away <= end[row])
             row, away, low = row[inside], away[inside], low[inside]
             before = low - grams.reach(low, low + away, low - start[row], False)
             after = low + away + grams.reach(low, low + away, end[row] - low - away, True)

@@ -58,3 +58,14 @@ def test_odd_and_long_texts(spark):
         ([], ""), ([], ""), ([], ""), ([], "one"), ([], " ".join("a" * 23)), ([(0, 24, 1)], "a"), ([(0, 24, 1)], "a\x1c"),
         ([(0, 30, 1)], "漢字"), ([(0, 300_000, 1)], "ab"), ([(0, 24, 3)], "a b c d"), ([(0, 24, 1)], "a"), ([(0, 24, 1)], "a")]
     assert runs.periodic_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repetitions_cut_at_different_places():
+    for seed in [*range(40), 288, 563, 694]:
+        rng = random.Random(seed)
+        phrase = [f"w{rng.randrange(9)}" for _ in range(rng.randint(1, 9))]
+        repeated, words = phrase * rng.randint(8, 20), []
+        for _ in range(rng.randint(2, 9)):
+            words += repeated[:rng.randint(5, len(repeated))] if rng.random() < 0.7 else [f"u{rng.random()}"]
+        (found, _), = runs.read_group([" ".join(words)])
+        assert [tuple(run.values()) for run in found] == all_runs(words)
