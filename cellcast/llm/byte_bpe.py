@@ -44,6 +44,10 @@ def encoding(rank_file: str) -> tiktoken.Encoding:
                              mergeable_ranks=ranks, special_tokens={})
 
 
+# White space as the split pattern sees it, in runs that are too long for the pattern's matcher.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
 def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     """Cuts a long text at safe places; the pieces' tokens in a row are the text's tokens."""
     start = 0
@@ -57,9 +61,20 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(text: str | None, rank_file: str) -> bytes:
-    codec = encoding(rank_file)
-    return b"".join(np.asarray(codec.encode_ordinary(piece), "<u4").tobytes()
-                    for piece in safe_pieces(text or ""))
+    codec, text = encoding(rank_file), text or ""
+    ids, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # The last character of white space goes with what follows, the others are one match.
+        end = space.end() - (space.end() < len(text))
+        ids += [codec.encode_ordinary(piece) for piece in safe_pieces(text[start:space.start()])]
+        ids.append(codec._encode_single_piece(text[space.start():end]))
+        start = end
+    ids += [codec.encode_ordinary(piece) for piece in safe_pieces(text[start:])]
+    return b"".join(np.asarray(piece, "<u4").tobytes() for piece in ids)
+
+
+def decode_ids(ids: bytes | None, rank_file: str) -> bytes:
+    return encoding(rank_file).decode_bytes(np.frombuffer(ids or b"", "<u4").tolist())
 
 
 def encode(text: Column, rank_file: str) -> Column:
@@ -75,17 +90,24 @@ def decode(ids: Column, rank_file: str) -> Column:
     """The bytes that a column of token ids stands for; they need not be valid UTF-8."""
     @F.pandas_udf("binary")
     def decode_batch(values: pd.Series) -> pd.Series:
-        codec = encoding(rank_file)
-        return pd.Series([codec.decode_bytes(np.frombuffer(v or b"", "<u4").tolist())
-                          for v in values], dtype=object)
+        return pd.Series([decode_ids(v, rank_file) for v in values], dtype=object)
 
     return decode_batch(ids)
 
 
+def round_trip(text: Column, rank_file: str) -> Column:
+    """Struct of the token ids of a text and the bytes that they decode to."""
+    @F.pandas_udf("ids binary, bytes binary")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        ids = [encode_text(t, rank_file) for t in texts]
+        return pd.DataFrame({"ids": ids, "bytes": [decode_ids(v, rank_file) for v in ids]}, dtype=object)
+
+    return there_and_back(text)
+
+
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of each document."""
-    encoded = docs.select("doc_id", encode(F.col("text"), rank_file).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), rank_file).alias("bytes"))
+    decoded = docs.select("doc_id", round_trip(F.col("text"), rank_file).alias("found")).select("doc_id", "found.*")
     return decoded.select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -27,7 +27,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements whose text is never shown as page text.
-HIDDEN = frozenset("head script style template noscript svg iframe object select textarea button".split())
+HIDDEN = frozenset("head title script style template noscript svg iframe object select textarea button".split())
 
 # Elements and words in class, id or role that mark the parts around the main text.
 ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
@@ -38,7 +38,11 @@ ASIDE_WORDS = frozenset(
 # Words that may stand beside them in a name: "comments-area" is an aside, "has-sidebar" is none.
 PART_WORDS = frozenset(
     "area article bar block body bottom box container form global group header inner item items left link links "
-    "list main outer page panel post posts primary right secondary section site slot top unit wrap wrapper".split())
+    "list main outer page panel post posts primary reader readers right secondary section site slot top unit user "
+    "users visitor visitors wrap wrapper".split())
+# Names of a page's own header; inside an article a header holds the title.
+HEADER_NAMES = frozenset(map(frozenset, (["header"], *(["header", part] for part in (
+    "page", "site", "main", "top", "global", "container", "wrapper", "wrap", "inner", "bar")))))
 MAIN_TAGS = {"main": 1, "article": 2}
 # Elements that hold the whole text, whatever their names say.
 WHOLE_TAGS = frozenset(["html", "body", *MAIN_TAGS])
@@ -137,9 +141,13 @@ def is_main(tree: tuple | float, block: tuple) -> bool:
 
 def names_aside(attrs: list[tuple[str, str | None]]) -> bool:
     """Whether a whole class name, id or role names an aside part."""
-    names = (set(re.findall("[a-z]+", name)) for key, value in attrs if key in ("class", "id", "role") and value
-             for name in value.lower().split())
-    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS for words in names)
+    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS for words in name_words(attrs))
+
+
+def name_words(attrs: list[tuple[str, str | None]]) -> list[set[str]]:
+    """The words of each class name, id and role: "adBox" and "ad-300x250" both start with "ad"."""
+    return [set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", re.sub(r"\d+(x\d+)?", " ", name)).lower()))
+            for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
 
 
 class BlockReader(HTMLParser):
@@ -193,7 +201,8 @@ class BlockReader(HTMLParser):
         if tag in MAIN_TAGS:
             # An article in another one, or named as a comment, is no sign of a wrapper.
             self.named[named][1] |= main < 2 and not names_aside(attrs)
-        elif tag not in WHOLE_TAGS and names_aside(attrs):
+        elif tag not in WHOLE_TAGS and (names_aside(attrs) or (not main and any(
+                words in HEADER_NAMES for words in name_words(attrs)))):
             self.named.append([named, False])
             named = len(self.named) - 1
         # The header of an article holds its title; that of a page holds the site's.

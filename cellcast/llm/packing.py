@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,9 +33,14 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2_048
 END = np.zeros(1, "<u4").tobytes()
 
-# Texts whose pieces are passed on together, and words whose ids a worker remembers.
+# Texts whose pieces are passed on together.
 GROUP_TEXTS = 500
-KNOWN_WORDS = 1_000_000
+
+# Words up to this length are remembered with their ids, in about so many bytes for each worker. A
+# word takes some 200 bytes besides its letters and ids.
+KNOWN_LENGTH = 40
+KNOWN_BYTES = 48 << 20
+WORD_BYTES = 200
 
 # Pieces that are ranked in one group.
 RANK_GROUP = 500_000
@@ -54,15 +60,30 @@ class WordEncoder(dict):
     spans white space, so each word is encoded once and remembered.
 
     Words of Latin letters, also before punctuation, go straight to the merges. All others take the
-    tokenizer's whole way."""
+    tokenizer's whole way. What is remembered is bounded: when half of the room is full, the words
+    not seen since the last time go."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.merges = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
+        self.room = KNOWN_BYTES // 2
 
     def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.ids_of(word)
+        if len(word) <= KNOWN_LENGTH:
+            self.room -= WORD_BYTES + len(word) + len(found)
+            if self.room < 0:
+                self.older, self.room = dict(self), KNOWN_BYTES // 2
+                self.clear()
+            self[word] = found
+        return found
+
+    def ids_of(self, word: str) -> bytes:
         plain = word.rstrip(PUNCTUATION)
         lower = plain.lower()
         if lower.isalpha() and max(lower) < "\u0300":
@@ -75,12 +96,9 @@ class WordEncoder(dict):
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             found = struct.pack(f"<{len(ids)}I", *ids)
-        self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
@@ -176,6 +194,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     must come from a stored table, since they are read several times."""
     spark = pieces.sparkSession
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    planned = plan(counts, capacity)
     groups = 1 + sum(counts.values()) // RANK_GROUP
     grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -184,8 +203,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
     ranked = (grouped.withColumn("place", F.row_number().over(within) - 1).join(bases, ["length", "part"])
               .withColumn("rank", F.col("base") + F.col("place")))
-    # At most some ten runs for each possible length.
-    runs = spark.createDataFrame(plan(counts, capacity), "length long, low long, high long, first long, each long, from long")
+    # At most some ten runs for each possible length. As an Arrow table they need no Python workers.
+    columns = ["length", "low", "high", "first", "each", "from"]
+    runs = spark.createDataFrame(pa.table({name: pa.array([run[i] for run in planned], pa.int64()) for i, name in enumerate(columns)}))
     placed = ranked.join(F.broadcast(runs), "length").where("rank >= low and rank < high")
     return placed.select(
         *[F.col(c) for c in pieces.columns], F.expr("first + (rank - low) div each").alias("sequence_id"),

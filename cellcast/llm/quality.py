@@ -12,6 +12,7 @@ Null and empty texts have no words and are rejected. Rows without an id are judg
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,12 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 # Documents on which rule costs and rejection rates are measured.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 500
+SAMPLE_CHARS = 50_000  # longer texts are left out of the sample
+SAMPLE_COPIES = 8
+
+# Shorter times are mostly chance.
+LEAST_SECONDS = 0.01
 
 
 def split_words(text: Column) -> Column:
@@ -123,40 +129,62 @@ def rules(text: Column, m: Column) -> dict[str, Column]:
 
 
 def measured_order(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second, measured one rule at a time on a bounded sample."""
+    """Rule names by rejections per second, measured one rule at a time on a bounded sample.
+
+    Spark reads only as many partitions as hold the sample. Each rule runs over several copies of it,
+    and the time of a job without a rule is taken off. Costs are rounded to powers of two, so that
+    only clear differences count; rules that are equal then keep the order in which they are written."""
     text = F.col("text")
-    sample = (docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).limit(sample_rows)
-              .withColumn("m", measures(text)).persist())
+    found = docs.select(F.col(text_col).alias("text")).where(F.length(text_col).between(1, SAMPLE_CHARS)).limit(sample_rows).collect()
+    if not found:
+        return list(rules(text, F.col("m")))
+    copies = docs.sparkSession.range(SAMPLE_COPIES).select(F.explode(F.lit([row["text"] for row in found])).alias("text"))
+    sample = copies.withColumn("m", measures(text)).persist()
+
+    def timed(rejects: Column) -> tuple[float, int]:
+        began = time.perf_counter()
+        n = sample.agg(F.count_if(rejects)).first()[0]
+        return time.perf_counter() - began, n
+
     try:
         sample.count()
+        checks = rules(text, F.col("m"))
+        empty = min(timed(F.col("m.n_words") < i)[0] for i in range(3))
         gain = {}
-        for name, rejects in rules(text, F.col("m")).items():
-            began = time.perf_counter()
-            found = sample.agg(F.count_if(rejects)).first()[0]
-            gain[name] = (found + 1) / (time.perf_counter() - began)
+        for name, rejects in checks.items():
+            runs = [timed(rejects) for _ in range(2)]  # the first one also compiles the rule
+            cost = max(min(runs)[0] - empty, LEAST_SECONDS)
+            gain[name] = (runs[0][1] / SAMPLE_COPIES + 1) / 2.0 ** round(math.log2(cost))
         return sorted(gain, key=gain.get, reverse=True)
     finally:
         sample.unpersist()
 
 
-def judge(docs: DataFrame, text_col: str = "text", order: list[str] | None = None) -> DataFrame:
+def judge(docs: DataFrame, text_col: str = "text", order: list[str] | None = None, by_characters: bool = False) -> DataFrame:
     """``docs`` as the struct column ``row``, with the struct ``m`` of base measures, the flag
-    ``base_failed``, and ``rejected_by``: the first rule of the cascade that rejects, or null."""
+    ``base_failed``, and ``rejected_by``: the first rule of the cascade that rejects, or null.
+
+    With ``by_characters``, each character of a script without spaces counts as a word where a text
+    may have too few words."""
     order = order or measured_order(docs, text_col)
     measured = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                            measures(docs[text_col]).alias("m"))
     text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
     m = F.col("m")
     checks = rules(text, m)
-    verdict = F.when(base_failed(m), "base")
+    failed = base_failed(m)
+    if by_characters:
+        failed = failed & ((m.n_words >= MIN_WORDS) | (m.n_words + only(text, UNSPACED) < MIN_WORDS)
+                           | (100 * m.n_repeat_words > MAX_REPEAT_PERCENT * m.n_words))
+    verdict = F.when(failed, "base")
     for name in order:
         verdict = verdict.when(checks[name], name)
     return measured.select("row", "m", base_failed(m).alias("base_failed"), verdict.alias("rejected_by"))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that no quality rule rejects."""
-    return judge(docs, text_col).where(F.col("rejected_by").isNull()).select("row.*")
+    """The rows of ``docs`` that no quality rule rejects, clean texts without spaces included."""
+    return judge(docs, text_col, by_characters=True).where(F.col("rejected_by").isNull()).select("row.*")
 
 
 def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -242,3 +242,57 @@ def test_empty_tables(docs):
     assert packing.pack_documents(none, os.path.join(path, packing.TOKENIZER_FILE)).count() == 0
     model = languages.fit(none.withColumn("lang", F.lit("en")))
     assert languages.label_text("some text", model)[0] == "und"
+
+
+def test_quality_stage_keeps_a_short_paragraph_without_spaces(spark):
+    # Made-up lines.
+    texts = ["今年春天我们在河边种了许多树，孩子们每天放学以后都去给它们浇水。", "漢字", "too few words", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    assert [row.i for row in quality.keep_good(docs).collect()] == [0]
+    assert all(row.base_failed for row in quality.judge(docs).collect())
+
+
+def test_quality_order_is_stable_where_rejections_differ(spark):
+    # Made-up texts: most are rejected for their capitals, none by another rule.
+    texts = [f"{i} " + ("SHOUT OUT LOUD " if i % 5 else "speak up now ") * 3 + f"a{i} b{i} c{i}" for i in range(300)]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").repartition(40)
+    assert {quality.measured_order(docs)[0] for _ in range(3)} == {"capitals"}
+    assert sorted(quality.measured_order(docs.limit(0))) == sorted(quality.measured_order(docs))
+
+
+def test_long_white_space_keeps_its_tokens():
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    codec = byte_bpe.encoding(rank_file)
+    for text in ["a" + " " * 20_000 + "b", "\n" * 15_000, "x \n" + "\n" * 15_000 + " y", "q" + "\t" * 11_000 + "\x1c \xa0" + " " * 12_000 + "é"]:
+        assert np.frombuffer(byte_bpe.encode_text(text, rank_file), "<u4").tolist() == codec.encode_ordinary(text)
+    for text in [" " * 2_000_000, "\n" * 2_000_000 + "end"]:
+        assert byte_bpe.decode_ids(byte_bpe.encode_text(text, rank_file), rank_file) == text.encode()
+
+
+def test_remembered_words_are_bounded():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    encoder.room = 10_000
+    ids = [encoder.encode(f"word{i} stays {'long' * 50}") for i in range(300)]
+    assert encoder.older and len(encoder) + len(encoder.older) < 400 and max(map(len, encoder)) <= packing.KNOWN_LENGTH
+    assert ids == [packing.WordEncoder.encode(encoder, f"word{i} stays {'long' * 50}") for i in range(300)]
+
+
+PARAGRAPH = "<p>The river rose in spring and the village moved its boats to the upper meadow.</p>"
+
+
+@pytest.mark.parametrize("part", [
+    '<div id="header">{}</div>', '<div class="siteHeader">{}</div>', '<div class="user-comments">{}</div>',
+    '<div class="reader-comments">{}</div>', '<div class="adBox">{}</div>', '<div class="ad-300x250">{}</div>', "<title>{}</title>"])
+def test_parts_around_the_text_are_known_by_their_names(part):
+    tree = html.grow(html.labelled_blocks())
+    other = "Some other words that belong to the site and not to its article."
+    text = html.main_text(f"<html><body>{part.format(other)}<article>{PARAGRAPH}</article></body></html>", tree)
+    assert text == PARAGRAPH[3:-4]
+    assert html.main_text(f"<html><body>{part.format(other)}<div>{PARAGRAPH * 2}</div></body></html>", tree) == "\n".join([PARAGRAPH[3:-4]] * 2)
+
+
+@pytest.mark.parametrize("page", [
+    '<article><div class="header">{}</div></article>', '<article><div class="article-header">{}</div></article>',
+    '<div class="adventure">{}{}</div>', '<div class="page header"><article>{}</article></div>'])
+def test_names_that_only_look_like_other_parts_keep_their_text(page):
+    assert PARAGRAPH[3:-4] in html.main_text(f"<html><body>{page.replace('{}', PARAGRAPH)}</body></html>", html.grow(html.labelled_blocks()))

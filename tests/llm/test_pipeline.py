@@ -24,3 +24,17 @@ def test_near_duplicates_are_decided_by_id_and_text(spark):
     found = [(row.doc_id, row.text) for row in kept.collect()]
     assert sorted(t for _, t in found) == [text(name) for name in "abcde"]
     assert {(2, text("b")), (3, text("c")), (4, text("d")), (None, text("e"))} < set(found)
+
+
+def test_the_whole_pipeline_on_small_and_empty_tables(spark, tmp_path):
+    # Made-up prose: two copies, one text without spaces, one that is too short.
+    def prose(name: str, words: int) -> str:
+        return " ".join(f"{name}{chr(97 + i % 23)}{chr(97 + i // 23)}" for i in range(words))
+
+    texts = [prose("river", 300), prose("river", 300), prose("mountain", 3_000), "今年春天我们在河边种了许多树，孩子们每天放学以后都去给它们浇水。", "short", None]
+    docs = spark.createDataFrame([(i, text, "en" if i != 3 else "zh") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    for name, table, expected in (("small", docs, {0, 2, 3}), ("empty", docs.limit(0), set())):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        pieces = corpus_pipeline.run(spark, str(tmp_path / name)).collect()
+        assert {row.doc_id for row in pieces} == expected
+        assert all(row.offset + row.length <= 2_048 for row in pieces)
