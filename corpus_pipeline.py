@@ -23,6 +23,15 @@ MIN_LANGUAGE_SHARE = 0.5
 
 ROW_ID = "_row_id"
 
+# Texts reach Python workers in batches of at most so many bytes and rows, which bounds what a worker holds.
+BATCH_BYTES = 8 << 20
+BATCH_ROWS = 1_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a quality rule rejects."""
@@ -32,6 +41,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language, or without one that most words are in. Where no document
     is labelled, there is no language to learn, and only those without a letter go."""
+    use_small_batches(spark)
     model = languages.fit(docs)
     if not model.names:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
@@ -55,14 +65,16 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each id and text, and of those one of each group of near-duplicates."""
+    use_small_batches(spark)
     numbered = with_row_ids(docs)
-    found = minhash.near_documents(numbered.select(F.col(ROW_ID).alias("doc_id"), "text"))
+    found = settled(minhash.near_documents(numbered.select(F.col(ROW_ID).alias("doc_id"), "text")))
     copies = found.where("not kept").select(F.col("doc_id").alias(ROW_ID))
     return join_small(numbered, copies, ROW_ID, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the remaining documents into sequences."""
+    use_small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
