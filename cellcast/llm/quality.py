@@ -18,6 +18,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.llm.components import settled
 from cellcast.llm.expressions import bind
 from cellcast.sources.tables import read_table
 
@@ -34,8 +35,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 # Documents on which rule costs and rejection rates are measured.
-SAMPLE_ROWS = 500
-SAMPLE_CHARS = 50_000  # longer texts are left out of the sample
+SAMPLE_ROWS = 200
+SAMPLE_CHARS = 20_000  # longer texts are left out of the sample
 SAMPLE_COPIES = 8
 
 # Shorter times are mostly chance.
@@ -139,25 +140,20 @@ def measured_order(docs: DataFrame, text_col: str = "text", sample_rows: int = S
     if not found:
         return list(rules(text, F.col("m")))
     copies = docs.sparkSession.range(SAMPLE_COPIES).select(F.explode(F.lit([row["text"] for row in found])).alias("text"))
-    sample = copies.withColumn("m", measures(text)).persist()
+    sample = settled(copies.withColumn("m", measures(text)))
 
     def timed(rejects: Column) -> tuple[float, int]:
         began = time.perf_counter()
         n = sample.agg(F.count_if(rejects)).first()[0]
         return time.perf_counter() - began, n
 
-    try:
-        sample.count()
-        checks = rules(text, F.col("m"))
-        empty = min(timed(F.col("m.n_words") < i)[0] for i in range(3))
-        gain = {}
-        for name, rejects in checks.items():
-            runs = [timed(rejects) for _ in range(2)]  # the first one also compiles the rule
-            cost = max(min(runs)[0] - empty, LEAST_SECONDS)
-            gain[name] = (runs[0][1] / SAMPLE_COPIES + 1) / 2.0 ** round(math.log2(cost))
-        return sorted(gain, key=gain.get, reverse=True)
-    finally:
-        sample.unpersist()
+    empty = min(timed(F.length("text") + F.col("m.n_words") < i)[0] for i in range(3))
+    gain = {}
+    for name, rejects in rules(text, F.col("m")).items():
+        runs = [timed(rejects) for _ in range(2)]  # the first one also compiles the rule
+        cost = max(min(runs)[0] - empty, LEAST_SECONDS)
+        gain[name] = (runs[0][1] / SAMPLE_COPIES + 1) / 2.0 ** round(math.log2(cost))
+    return sorted(gain, key=gain.get, reverse=True)
 
 
 def judge(docs: DataFrame, text_col: str = "text", order: list[str] | None = None, by_characters: bool = False) -> DataFrame:
