@@ -5,7 +5,7 @@ Families, in selection order:
 - ``linear``: unregularised least squares (``LinearRegression``, no penalty);
 - ``forest``: bagged regression trees that may use every feature at each split;
 - ``boosted_depth``: gradient-boosted trees under a depth limit, with row and feature sampling;
-- ``boosted_leaves``: gradient-boosted trees under a leaf budget (depth ``ceil(log2(leaves))``
+- ``boosted_leaves``: gradient-boosted trees under a leaf budget (depth ``floor(log2(leaves))``
   at most) with at least 20 rows per leaf.
 
 MLlib's boosting fits each tree to the negative gradient of the squared error, which is twice
@@ -20,13 +20,14 @@ import json
 import math
 import time
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression,
                                    LinearRegressionModel, RandomForestRegressionModel,
                                    RandomForestRegressor)
-from pyspark.ml.tuning import CrossValidator
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from cellcast.functions.rules import clamp01
 from cellcast.operators.features import FEATURE_COLUMNS
 
 FAMILIES = ("linear", "forest", "boosted_depth", "boosted_leaves")
+BOOSTED = ("boosted_depth", "boosted_leaves")
 SEED = 42
 
 # Tuning grids per family; parameters listed in grid order (the first varies slowest).
@@ -198,25 +200,53 @@ class CvResult:
     seconds: float
 
 
+def shared_fits(family: str, candidates: list[dict], label_col: str = "demand", seed: int = SEED) -> list[list[int]]:
+    """Places of the candidates that one fit serves. Boosting adds one tree after the other, so the
+    first trees of a longer fit are those of a shorter one with the same settings; and some settings,
+    such as depths above what a leaf budget allows, come to the same."""
+    groups: dict[tuple, list[int]] = {}
+    for i, candidate in enumerate(candidates):
+        settings = make_estimator(family, candidate, label_col, seed).extractParamMap()
+        key = tuple(sorted((p.name, str(v)) for p, v in settings.items() if p.name != "maxIter"))
+        groups.setdefault(key, []).append(i)
+    return list(groups.values())
+
+
+def held_out_errors(family: str, candidates: list[dict], train: DataFrame, held_out: DataFrame, label_col: str, seed: int) -> list[float]:
+    """Mean squared errors of candidates that share a fit."""
+    if family not in BOOSTED:
+        model = make_estimator(family, candidates[0], label_col, seed).fit(train)
+        evaluator = RegressionEvaluator(metricName="mse", labelCol=label_col, predictionCol="prediction")
+        return [evaluator.evaluate(model.transform(held_out))] * len(candidates)
+    rounds = [int({**DEFAULT_PARAMS[family], **c}["rounds"]) for c in candidates]
+    longest = candidates[rounds.index(max(rounds))]
+    errors = make_estimator(family, longest, label_col, seed).fit(train).evaluateEachIteration(held_out, "squared")
+    return [errors[n] for n in rounds]  # the starting tree comes first
+
+
 def cross_validate(family: str, data: DataFrame, grid: dict, folds: int, fold_col: str = "fold",
                    label_col: str = "demand", parallelism: int = 4, seed: int = SEED) -> CvResult:
     """Mean held-out MSE (unclamped) of every candidate over the given folds, and the best
     candidate refitted on all rows. ``data`` must carry ``features`` and ``fold_col``."""
     cands = grid_candidates(grid)
-    base = make_estimator(family, cands[0], label_col, seed)
-    maps = []
-    for c in cands:
-        est = make_estimator(family, c, label_col, seed)
-        maps.append({base.getParam(p.name): v for p, v in est.extractParamMap().items()
-                     if base.hasParam(p.name) and p.name not in ("featuresCol", "labelCol", "predictionCol")})
-    evaluator = RegressionEvaluator(metricName="mse", labelCol=label_col, predictionCol="prediction")
+    groups = shared_fits(family, cands, label_col, seed)
     started = time.time()
-    cv = CrossValidator(estimator=base, estimatorParamMaps=maps, evaluator=evaluator, foldCol=fold_col,
-                        numFolds=folds, parallelism=parallelism, seed=seed)
-    fitted = cv.fit(data)
-    metrics = list(fitted.avgMetrics)
+
+    def errors(task: tuple[int, list[int]]) -> list[float]:
+        fold, group = task
+        return held_out_errors(family, [cands[i] for i in group], data.where(F.col(fold_col) != fold),
+                               data.where(F.col(fold_col) == fold), label_col, seed)
+
+    tasks = [(fold, group) for group in groups for fold in range(folds)]
+    with ThreadPool(min(parallelism, len(tasks))) as pool:
+        found = pool.map(inheritable_thread_target(data.sparkSession)(errors), tasks)
+    metrics = [0.0] * len(cands)
+    for (_, group), values in zip(tasks, found):
+        for i, value in zip(group, values):
+            metrics[i] += value / folds
     best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    return CvResult(family, cands, metrics, best, fitted.bestModel, time.time() - started)
+    model = make_estimator(family, cands[best], label_col, seed).fit(data)
+    return CvResult(family, cands, metrics, best, model, time.time() - started)
 
 
 def feature_importance(model, features=FEATURE_COLUMNS) -> list[tuple[str, float]] | None:

@@ -9,6 +9,8 @@ block (at most ``block`` rows) adds the offset. No task ever holds a whole group
 a partition-local counter, and a prefix sum over the per-partition counts (one row per
 partition, broadcast). The sorted, numbered rows are checkpointed first so that the counts and
 the numbers come from the same materialisation.
+
+``file_positions`` numbers rows in the order in which they stand in their files.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcast.session import work_dir
+from cellcast.operators.sizing import join_small
+from cellcast.session import stored, work_dir
 
 
 def positions_within(df: DataFrame, part_cols: list[str], order_col: str, out: str = "position",
@@ -55,11 +58,11 @@ def global_positions(df: DataFrame, order_cols: list, out: str = "position") ->
             .drop(mid, "__part", "__start"))
 
 
-def weighted_positions(df: DataFrame, order_cols: list, weight_col: str, out: str = "before") -> DataFrame:
-    """Adds ``out``, the sum of ``weight_col`` over all rows before this one in the total order
-    ``order_cols`` (so a row covers positions ``out`` to ``out + weight - 1``).
+def running_sums(df: DataFrame, order_cols: list, weights: dict[str, str]) -> DataFrame:
+    """For each entry of ``weights`` (new column: summed column) the sum over all rows before this one
+    in the total order ``order_cols``.
 
-    Same plan as ``global_positions``: a range-partitioned sort, a running sum inside each sort
+    Same plan as ``global_positions``: a range-partitioned sort, running sums inside each sort
     partition, and a prefix sum over the per-partition totals (one row per partition, broadcast).
     """
     spark = df.sparkSession
@@ -67,10 +70,35 @@ def weighted_positions(df: DataFrame, order_cols: list, weight_col: str, out: st
     mid = "__mid"
     numbered = df.orderBy(*order_cols).withColumn(mid, F.monotonically_increasing_id())
     numbered = numbered.checkpoint(eager=True).withColumn("__part", F.shiftright(F.col(mid), 33))
-    totals = numbered.groupBy("__part").agg(F.sum(weight_col).alias("__w"))
     w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.withColumn("__start", F.coalesce(F.sum("__w").over(w), F.lit(0))).drop("__w")
     inside = Window.partitionBy("__part").orderBy(mid).rowsBetween(Window.unboundedPreceding, -1)
-    return (numbered.join(F.broadcast(starts), on="__part", how="inner")
-            .withColumn(out, (F.col("__start") + F.coalesce(F.sum(weight_col).over(inside), F.lit(0))).cast("long"))
-            .drop(mid, "__part", "__start"))
+    totals = numbered.groupBy("__part").agg(*[F.sum(c).alias(f"__w_{out}") for out, c in weights.items()])
+    starts = totals.select("__part", *[F.coalesce(F.sum(f"__w_{out}").over(w), F.lit(0)).alias(f"__start_{out}") for out in weights])
+    found = numbered.join(F.broadcast(starts), on="__part", how="inner")
+    return found.select(*df.columns, *[
+        (F.col(f"__start_{out}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).cast("long").alias(out) for out, c in weights.items()])
+
+
+def weighted_positions(df: DataFrame, order_cols: list, weight_col: str, out: str = "before") -> DataFrame:
+    """Adds ``out``, the sum of ``weight_col`` over all rows before this one in the total order
+    ``order_cols`` (so a row covers positions ``out`` to ``out + weight - 1``)."""
+    return running_sums(df, order_cols, {out: weight_col})
+
+
+def file_positions(files: DataFrame, out: str = "position", each_file: bool = False) -> DataFrame:
+    """Adds ``out``, the 0-based position of each row in file order: by path, then by place in the file.
+    With ``each_file``, every file starts at 0.
+
+    ``files`` must come straight from a reader. Spark reads a file in blocks, on any number of tasks;
+    rows of a block are numbered where they are read, and only the blocks' row counts are summed up."""
+    placed = files.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__block"),
+                          F.monotonically_increasing_id().alias("__mid"))
+    blocks = stored(placed.groupBy("__file", "__block").agg(F.count("*").alias("__n"), F.min("__mid").alias("__first")), "blocks")
+    if each_file:
+        before = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    else:
+        blocks = weighted_positions(blocks, ["__file", "__block"], "__n", "__before")
+    return (join_small(placed, blocks.drop("__n"), ["__file", "__block"], "inner")
+            .withColumn(out, F.col("__before") + F.col("__mid") - F.col("__first"))
+            .drop("__file", "__block", "__mid", "__before", "__first"))

@@ -1,9 +1,11 @@
 """Model jobs: single-family fits, the cross-validated grid search, the training job and its
 saved bundle, and feature importance.
 
-A bundle is a folder holding the fitted feature state, the MLlib model and a one-row metadata
-table (family, parameters, metrics, feature names, training time, mode). Every read and
-write goes through Spark, so the folder can live on any shared file system.
+A bundle is a folder holding the fitted feature state, the MLlib model, a one-row metadata table
+(family, parameters, metrics, feature names, training time, mode) and the importance of the features.
+Every save writes a new version beside the earlier ones and then adds one row that names it. Readers
+take the version of the latest row, so a save that stops halfway leaves the last bundle in use. Every
+read and write goes through Spark, so the folder can live on any shared file system.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ import hashlib
 import json
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,19 +139,45 @@ def importance_table(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame([(pairs[i][0], pairs[i][1], r + 1) for r, i in enumerate(order)], IMPORTANCE_SCHEMA)
 
 
+COMMIT_SCHEMA = "version string, saved_at double"
+
+
 def save_bundle(bundle: Bundle, path: str) -> None:
+    """Adds a version to the bundle folder and puts it in use once it is complete."""
     spark = bundle.state.lookup.sparkSession
-    bundle.state.save(f"{path}/features")
-    bundle.model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([{"meta": json.dumps(bundle.meta)}]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    version = uuid.uuid4().hex
+    folder = f"{path}/versions/{version}"
+    bundle.state.save(f"{folder}/features")
+    bundle.model.write().save(f"{folder}/model")
+    importance_table(spark, bundle.model).write.parquet(f"{folder}/importance")
+    spark.createDataFrame([{"meta": json.dumps(bundle.meta)}]).coalesce(1).write.json(f"{folder}/meta")
+    spark.createDataFrame([(version, time.time())], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/commits")
+
+
+def bundle_folder(spark: SparkSession, path: str) -> str:
+    """The folder of the version in use. Only a missing one raises ``FileNotFoundError``: other
+    errors say nothing about whether there is a bundle."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{path}/commits")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no model bundle at {path}") from exc
+    latest = commits.orderBy(F.desc("saved_at"), "version").first()
+    if latest is None:
+        raise FileNotFoundError(f"no model bundle at {path}")
+    return f"{path}/versions/{latest['version']}"
+
+
+def saved_importance(spark: SparkSession, path: str) -> DataFrame:
+    """The importance table of the saved winner."""
+    return spark.read.schema(IMPORTANCE_SCHEMA).parquet(f"{bundle_folder(spark, path)}/importance")
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Loads a bundle; fails when the folder holds none."""
-    try:
-        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-    except Exception as exc:
-        raise FileNotFoundError(f"no model bundle at {path}") from exc
+    path = bundle_folder(spark, path)
+    meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
     state = fe.FeatureState.load(spark, f"{path}/features")
     model = md.MODEL_CLASSES[meta["family"]].load(f"{path}/model")
     return Bundle(state=state, model=model, family=meta["family"], meta=meta)
@@ -155,7 +185,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
     try:
-        load_bundle(spark, path)
+        bundle_folder(spark, path)
         return True
     except FileNotFoundError:
         return False
@@ -163,13 +193,18 @@ def bundle_exists(spark: SparkSession, path: str) -> bool:
 
 def train(spark: SparkSession, base_dir: str, bundle_path: str, fast: bool = True, families=md.FAMILIES,
           parallelism: int = 4) -> DataFrame:
+    """``train_on`` for the labelled observations of a table folder."""
+    return train_on(observations(spark, base_dir), bundle_path, fast, families, parallelism)
+
+
+def train_on(obs: DataFrame, bundle_path: str, fast: bool = True, families=md.FAMILIES, parallelism: int = 4) -> DataFrame:
     """Trains every family over its grid, keeps the lowest validation RMSE (the earlier family
     on ties), saves the bundle and the winner's importance table, and returns the leaderboard.
 
     The best candidate of each family is refitted on all training rows; the winner is not
     refitted on validation rows. A family that fails is logged and left out; if all fail, this raises.
     """
-    obs = observations(spark, base_dir)
+    spark = obs.sparkSession
     train_rows, valid_rows = _split_rows(obs)
     started = time.time()
     state = fe.fit_features(train_rows)
@@ -204,7 +239,6 @@ def train(spark: SparkSession, base_dir: str, bundle_path: str, fast: bool = Tru
             "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "training_seconds": time.time() - started, "fast_mode": fast}
     save_bundle(Bundle(state=state, model=res.model, family=family, meta=meta), bundle_path)
-    importance_table(spark, res.model).write.mode("overwrite").parquet(f"{bundle_path}/importance")
     return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
 
 
@@ -234,7 +268,7 @@ def train_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features ranked by their weight in the trained winner."""
     path = ensure_bundle(spark, base_dir)
-    return spark.read.parquet(f"{path}/importance")
+    return saved_importance(spark, path)
 
 
 def model_save_load_job(spark: SparkSession, base_dir: str) -> DataFrame:

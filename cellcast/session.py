@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cellcast",
@@ -45,6 +45,13 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table below the work folder and read back."""
+    path = fresh_subdir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_subdir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name below the work folder."""
     return f"{work_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -1,10 +1,9 @@
 """CSV files on a file system as landed line records, and the parse of them.
 
-Each file becomes records ``(file_name, line_no, landed_at, line)``: the file is read whole
-(``wholetext``), split into lines and numbered with ``posexplode``; ``landed_at`` is the file's
-modification time. The records then go through the same parse as landed lines, so CSV files
-get the same typed rows, quarantine and per-file shapes. One file is one task, so this suits
-landing-zone files of ordinary size.
+Spark reads the files in blocks, so one large file spreads over many tasks. Lines end at a newline and
+get their number from ``file_positions``; ``landed_at`` is the file's modification time. The records
+``(file_name, line_no, landed_at, line)`` go through the same parse as landed lines, so CSV files get
+the same typed rows, quarantine and per-file shapes.
 """
 
 from __future__ import annotations
@@ -12,23 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.operators.positions import file_positions
 from cellcast.sources.landing import LandingParse, parse_landing
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Line records of every CSV file under ``path`` (a folder, file or glob)."""
-    # ``text`` sets ``wholetext`` itself, so it is passed as its argument, not as an option.
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"),
-                     F.col("value")))
-    parts = F.split(F.col("value"), "\n", -1)
-    # A final newline ends the last line rather than starting an empty one.
-    keep = F.when(F.col("value").endswith("\n"), F.size(parts) - 1).otherwise(F.size(parts))
-    lines = files.select("file_name", "landed_at",
-                         F.posexplode(F.slice(parts, 1, keep)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.col("landed_at").cast("timestamp").alias("landed_at"), "line")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp").alias("landed_at"), F.col("value").alias("line"), "_metadata")
+    return file_positions(lines, each_file=True).select(
+        "file_name", (F.col("position") + 1).cast("int").alias("line_no"), "landed_at", "line")
 
 
 def read_csv_files(spark: SparkSession, path: str) -> LandingParse:

@@ -64,7 +64,7 @@ def test_train_save_load_score(spark, sf0001):
     modeling.save_bundle(bundle, copy)
     again = scoring.batch_score(spark, sf0001, copy).collect()
     assert sorted((r["Index"], r["demand"]) for r in scored) == sorted((r["Index"], r["demand"]) for r in again)
-    imp = spark.read.parquet(f"{path}/importance").collect()
+    imp = modeling.saved_importance(spark, path).collect()
     assert len(imp) == 20 and sorted(r["rank"] for r in imp) == list(range(1, 21))
 
 
@@ -106,3 +106,28 @@ def test_tree_budget_and_spread(spark):
     wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 3)
     assert md.spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 3
     assert md.make_estimator("forest", {}, task_memory_mb=40).getMaxMemoryInMB() == 40
+
+
+def test_one_boosted_fit_serves_shorter_ones(spark, sf0001):
+    obs = observations(spark, sf0001).filter("day = 48")
+    state = fe.fit_features(obs)
+    folded = state.transform(obs, keep=("Index", "demand")).withColumn("fold", F.pmod(F.xxhash64("Index"), F.lit(2)).cast("int"))
+    data = md.assemble(folded).coalesce(2).cache()
+    grid = {"rounds": [3, 6], "depth": [2], "rate": [0.1, 0.5], "rows": [0.8]}
+    assert len(md.shared_fits("boosted_depth", md.grid_candidates(grid))) == 2
+    found = md.cross_validate("boosted_depth", data, grid, 2)
+    for candidate, error in zip(found.candidates, found.cv_mse, strict=True):
+        own = []
+        for fold in (0, 1):
+            model = md.make_estimator("boosted_depth", candidate).fit(data.where(f"fold != {fold}"))
+            assert model.treeWeights == [1.0] + [candidate["rate"] / 2] * candidate["rounds"]
+            own.append(model.transform(data.where(f"fold = {fold}")).agg(F.avg((F.col("prediction") - F.col("demand")) ** 2)).first()[0])
+        assert error == pytest.approx(sum(own) / 2, rel=1e-9)
+    assert found.model.getNumTrees == found.candidates[found.best_index]["rounds"] + 1
+
+
+def test_full_grids_need_far_fewer_fits(spark):
+    candidates = {family: md.grid_candidates(grid) for family, grid in md.FULL_GRIDS.items()}
+    assert sum(map(len, candidates.values())) == 194
+    fits = {family: len(md.shared_fits(family, found)) for family, found in candidates.items()}
+    assert fits == {"linear": 2, "forest": 12, "boosted_depth": 36, "boosted_leaves": 18}
