@@ -212,16 +212,13 @@ def shared_fits(family: str, candidates: list[dict], label_col: str = "demand",
     return list(groups.values())
 
 
-def held_out_errors(family: str, candidates: list[dict], train: DataFrame, held_out: DataFrame, label_col: str, seed: int) -> list[float]:
-    """Mean squared errors of candidates that share a fit."""
-    if family not in BOOSTED:
-        model = make_estimator(family, candidates[0], label_col, seed).fit(train)
-        evaluator = RegressionEvaluator(metricName="mse", labelCol=label_col, predictionCol="prediction")
-        return [evaluator.evaluate(model.transform(held_out))] * len(candidates)
-    rounds = [int({**DEFAULT_PARAMS[family], **c}["rounds"]) for c in candidates]
-    longest = candidates[rounds.index(max(rounds))]
-    errors = make_estimator(family, longest, label_col, seed).fit(train).evaluateEachIteration(held_out, "squared")
-    return [errors[n] for n in rounds]  # the starting tree comes first
+def held_out_errors(estimator, rounds: list[int] | None, train: DataFrame, held_out: DataFrame, label_col: str) -> list[float]:
+    """Mean squared error of a fit; of a boosted one, the error after each of these numbers of rounds."""
+    model = estimator.fit(train)
+    if rounds:
+        errors = model.evaluateEachIteration(held_out, "squared")
+        return [errors[n] for n in rounds]  # the starting tree comes first
+    return [RegressionEvaluator(metricName="mse", labelCol=label_col, predictionCol="prediction").evaluate(model.transform(held_out))]
 
 
 def cross_validate(family: str, data: DataFrame, grid: dict, folds: int, fold_col: str = "fold",
@@ -232,17 +229,23 @@ def cross_validate(family: str, data: DataFrame, grid: dict, folds: int, fold_co
     groups = shared_fits(family, cands, label_col, seed)
     started = time.time()
 
-    def errors(task: tuple[int, list[int]]) -> list[float]:
-        fold, group = task
-        return held_out_errors(family, [cands[i] for i in group], data.where(F.col(fold_col) != fold),
-                               data.where(F.col(fold_col) == fold), label_col, seed)
+    # Estimators size their memory from the session, which only this thread knows.
+    tasks = []
+    for group in groups:
+        rounds = [{**DEFAULT_PARAMS[family], **cands[i]}["rounds"] for i in group] if family in BOOSTED else None
+        longest = group[rounds.index(max(rounds))] if rounds else group[0]
+        tasks += [(fold, group, make_estimator(family, cands[longest], label_col, seed), rounds) for fold in range(folds)]
+
+    def errors(task: tuple) -> list[float]:
+        fold, _, estimator, rounds = task
+        in_fold = F.col(fold_col) == fold
+        return held_out_errors(estimator, rounds, data.where(~in_fold), data.where(in_fold), label_col)
 
-    tasks = [(fold, group) for group in groups for fold in range(folds)]
     with ThreadPool(min(parallelism, len(tasks))) as pool:
-        found = pool.map(inheritable_thread_target(data.sparkSession)(errors), tasks)
+        found = pool.map(inheritable_thread_target(data.sparkSession)(errors), tasks, chunksize=1)
     metrics = [0.0] * len(cands)
-    for (_, group), values in zip(tasks, found):
-        for i, value in zip(group, values):
+    for (_, group, _, _), values in zip(tasks, found):
+        for i, value in zip(group, values if len(values) == len(group) else values * len(group)):
             metrics[i] += value / folds
     best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
     model = make_estimator(family, cands[best], label_col, seed).fit(data)
