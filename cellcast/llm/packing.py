@@ -39,7 +39,7 @@ GROUP_TEXTS = 500
 # Words up to this length are remembered with their ids, in about so many bytes for each worker. A
 # word takes some 200 bytes besides its letters and ids.
 KNOWN_LENGTH = 40
-KNOWN_BYTES = 48 << 20
+KNOWN_BYTES = 128 << 20
 WORD_BYTES = 200
 
 # Pieces that are ranked in one group.
