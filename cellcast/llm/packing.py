@@ -63,13 +63,13 @@ class WordEncoder(dict):
     tokenizer's whole way. What is remembered is bounded: when half of the room is full, the words
     not seen since the last time go."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_bytes: int = KNOWN_BYTES):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.merges = self.tokenizer.model
         self.older: dict[str, bytes] = {}
-        self.room = KNOWN_BYTES // 2
+        self.generation = self.room = known_bytes // 2
 
     def __missing__(self, word: str) -> bytes:
         found = self.older.get(word)
@@ -78,7 +78,7 @@ class WordEncoder(dict):
         if len(word) <= KNOWN_LENGTH:
             self.room -= WORD_BYTES + len(word) + len(found)
             if self.room < 0:
-                self.older, self.room = dict(self), KNOWN_BYTES // 2
+                self.older, self.room = dict(self), self.generation
                 self.clear()
             self[word] = found
         return found
@@ -103,15 +103,15 @@ class WordEncoder(dict):
 
 
 @functools.cache
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, known_bytes: int) -> WordEncoder:
     """One encoder for each Python worker, which keeps the words of its earlier tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, known_bytes)
 
 
-def tokenize(path: str, capacity: int = CAPACITY) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def tokenize(path: str, capacity: int = CAPACITY, known_bytes: int = KNOWN_BYTES) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Token ids of each document with the end mark, cut into pieces of at most ``capacity``."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(path)
+        encoder = word_encoder(path, known_bytes)
         for batch in batches:
             for start in range(0, len(batch), GROUP_TEXTS):
                 group = batch.iloc[start:start + GROUP_TEXTS]
@@ -212,9 +212,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.expr("from + (rank - low) % each * length").alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenizes and packs documents: one row for each piece, with a checksum of its ids."""
-    pieces = docs.select("doc_id", "text").mapInPandas(tokenize(tokenizer_file, capacity), PIECE)
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, known_bytes: int = KNOWN_BYTES) -> DataFrame:
+    """Tokenizes and packs documents: one row for each piece, with a checksum of its ids. Each worker
+    remembers words in up to ``known_bytes``: fewer take more time."""
+    pieces = docs.select("doc_id", "text").mapInPandas(tokenize(tokenizer_file, capacity, known_bytes), PIECE)
     return pack(settled(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))), capacity)
 
 
