@@ -27,6 +27,9 @@ ROW_ID = "_row_id"
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 1_000
 
+# Words that a packing worker remembers, in bytes; less than usual, since earlier stages fill the memory too.
+KNOWN_BYTES = 48 << 20
+
 
 def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
@@ -75,7 +78,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the remaining documents into sequences."""
     use_small_batches(spark)
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE),
+                                  known_bytes=KNOWN_BYTES)
 
 
 STAGES = [("quality rules", keep_good), ("language", keep_readable), ("near-duplicates", keep_distinct), ("packing", pack)]
