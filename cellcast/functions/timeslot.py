@@ -98,3 +98,14 @@ def with_slot_features(df, ts_col: str = "timestamp", peaks=PEAK_HOURS):
         "cos_time": cos_time(frac),
         "is_rush_hour": rush_hour("hour", peaks),
     })
+
+
+def minute_of_day(ts) -> Column:
+    """Minutes since midnight; null where the text gives no time from 0:00 to 23:59."""
+    hour, minute = hour_of(ts), minute_of(ts)
+    return F.when(slot_ok(ts) & hour.between(0, 23) & minute.between(0, 59), hour * 60 + minute)
+
+
+def slot_text(minutes) -> Column:
+    """Minutes since midnight as unpadded ``H:M``."""
+    return F.concat(F.floor(_col(minutes) / 60).cast("string"), F.lit(":"), (_col(minutes) % 60).cast("string"))
