@@ -1,9 +1,10 @@
 """License scan: signature rules with a keyword prefilter.
 
-A text is reduced to its lower-cased words. Three base phrases are counted everywhere. On top,
-every license name of ``LICENSES`` is looked for in five forms (``FORMS``), some 250 regular
-expressions in all, but a rule's expression only runs where the license's keyword occurs, and no
-rule runs where the text has nothing that any name or base phrase needs. Overlapping finds are
+A text is reduced to its lower-cased words. Three base phrases are counted everywhere. On top come
+three kinds of rules, some 450 regular expressions in all: sentences of the licenses themselves
+(``SENTENCES``), short names and SPDX ids where a note introduces them (``SHORT_NAMES``), and full
+names in five forms (``LICENSES``, ``FORMS``). A rule's expression only runs where its keyword
+occurs, and no rule runs where the text has nothing that any of them needs. Overlapping finds are
 resolved from left to right: a find inside another one is suppressed, and of two that overlap in
 part the one with the higher priority stays.
 
@@ -74,6 +75,12 @@ ncsa | ncsa | (?:university of illinois )?ncsa(?: open source)? licen[cs]e
 odbl-1.0 | database | open (?:data commons open )?database licen[cs]e(?: version)?(?: 1 0)?
 odc-by-1.0 | attribution | open data commons attribution licen[cs]e(?: version)?(?: 1 0)?
 cc0-1.0 | cc0 | (?:creative commons )?cc0(?: 1 0)?(?: universal)?
+cc-by | creative commons | creative commons attribution(?: [1234] [05])?(?: international| unported)?(?: licen[cs]e)?
+cc-by-sa | creative commons | creative commons attribution share ?alike(?: [1234] [05])?(?: international| unported)?(?: licen[cs]e)?
+cc-by-nc | creative commons | creative commons attribution non ?commercial(?: [1234] [05])?(?: international| unported)?(?: licen[cs]e)?
+cc-by-nd | creative commons | creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: [1234] [05])?(?: international| unported)?(?: licen[cs]e)?
+cc-by-nc-sa | creative commons | creative commons attribution non ?commercial share ?alike(?: [1234] [05])?(?: international| unported)?(?: licen[cs]e)?
+cc-by-nc-nd | creative commons | creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: [1234] [05])?(?: international| unported)?(?: licen[cs]e)?
 cc-by | cc by | cc by(?: [1234] [05])?
 cc-by-sa | cc by | cc by sa(?: [1234] [05])?
 cc-by-nc | cc by | cc by nc(?: [1234] [05])?
@@ -83,12 +90,84 @@ cc-by-nc-nd | cc by | cc by nc nd(?: [1234] [05])?
 public-domain | public domain | (?:the )?public domain
 """
 
+# Label | short name or SPDX id. Most are ordinary words or letters elsewhere, so they only count
+# right after what introduces a license.
+SHORT_NAMES = r"""
+apache-2.0 | apache v?2(?: 0)?
+apache-1.1 | apache 1 1
+mit | mit(?! press)
+mit-0 | mit 0
+bsd-2-clause | bsd 2(?: clause)?
+bsd-3-clause | bsd 3(?: clause)?
+bsd-4-clause | bsd 4(?: clause)?
+bsd | bsd
+0bsd | 0bsd
+gpl-2.0 | gpl ?v?2(?: 0)?
+gpl-3.0 | gpl ?v?3(?: 0)?
+lgpl-2.1 | lgpl ?v?2 1
+lgpl-3.0 | lgpl ?v?3(?: 0)?
+lgpl | lgpl
+agpl-3.0 | agpl(?: ?v?3)?(?: 0)?
+gfdl | gfdl(?: 1 [123])?
+mpl-1.1 | mpl v?1 1
+mpl-2.0 | mpl v?2(?: 0)?
+epl-1.0 | epl v?1(?: 0)?
+epl-2.0 | epl v?2(?: 0)?
+eupl | eupl(?: 1 [012])?
+isc | isc
+zlib | zlib
+bsl-1.0 | bsl 1 0
+artistic-2.0 | artistic 2 0
+postgresql | postgresql
+psf-2.0 | psf 2 0
+psf-2.0 | python 2 0
+php-3.01 | php 3 01
+openssl | openssl
+ofl-1.1 | ofl 1 1
+ms-pl | ms pl
+ms-rl | ms rl
+cpl-1.0 | cpl 1 0
+osl-3.0 | osl 3 0
+afl-3.0 | afl 3 0
+ecl-2.0 | ecl 2 0
+ncsa | ncsa
+odbl-1.0 | odbl 1 0
+odc-by-1.0 | odc by 1 0
+upl-1.0 | upl 1 0
+"""
+
+# Label | keyword that must occur | sentence that only this license, or its notice in a file, has.
+SENTENCES = r"""
+mit | permission is hereby granted | permission is hereby granted free of charge to any person obtaining a copy
+bsl-1.0 | permission is hereby granted | permission is hereby granted free of charge to any person or organization obtaining a copy
+isc | with or without fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+bsd | redistribution and use | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause | neither the name | neither the names? of(?: \S+){1,12} nor the names of its contributors may be used to endorse or promote products
+zlib | held liable | in no event will the authors be held liable for any damages arising from the use of this software
+apache-2.0 | in compliance with the | licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license
+mpl-2.0 | source code form | this source code form is subject to the terms of the mozilla public license v 2 0
+gpl-2.0 | free software foundation | gnu general public license as published by the free software foundation either version 2 of the license
+gpl-3.0 | free software foundation | gnu general public license as published by the free software foundation either version 3 of the license
+lgpl-2.1 | free software foundation | gnu lesser general public license as published by the free software foundation either version 2 1 of the license
+lgpl-3.0 | free software foundation | gnu lesser general public license as published by the free software foundation either version 3 of the license
+agpl-3.0 | free software foundation | gnu affero general public license as published by the free software foundation either version 3 of the license
+unlicense | free and unencumbered | this is free and unencumbered software released into the public domain
+"""
+
+GRANTED = r"(?:licen[cs]ed|released|distributed|published|available|provided|covered)(?: \S+)? under"
+
+# What introduces a short name: the words right before it, the whole form, and its score.
+SHORT_FORMS = (
+    ("identifier", r"spdx licen[cs]e identifier {name}(?: only| or later)?", 1.0),
+    ("under", GRANTED + r" {name}(?: only| or later)?", 0.95),
+    ("under the", GRANTED + r" the {name}(?: only| or later)?", 0.95),
+)
+
 # Form of a license note with its score, from the most to the least certain; the place in this
 # list is the priority.
 FORMS = (
     (r"spdx licen[cs]e identifier (?:the )?{name}", 1.0),
-    (r"(?:licen[cs]ed|released|distributed|published|available|provided|covered)(?: \S+)? under"
-     r"(?: the)?(?: terms of)?(?: the)?(?: an?)? {name}", 0.95),
+    (GRANTED + r"(?: the)?(?: terms of)?(?: the)?(?: an?)? {name}", 0.95),
     (r"(?:subject to|governed by|according to|permitted by)(?: the)?(?: terms of)?(?: the)? {name}", 0.9),
     (r"copyright(?: \S+){{1,6}} {name}", 0.8),
     (r"{name}", 0.6),
@@ -97,25 +176,39 @@ FORMS = (
 RULE_TYPE = "array<struct<label:string,keyword:string,pattern:string,priority:int,score:double>>"
 
 
-def license_names() -> list[list[str]]:
-    """Label, keyword and pattern of every license name."""
-    return [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
+def fields(table: str) -> list[list[str]]:
+    return [[part.strip() for part in line.split(" | ")] for line in table.strip().splitlines()]
+
+
+def first_word(name: str) -> str:
+    return re.match("[a-z0-9]+", name)[0]
 
 
 def hints() -> list[str]:
-    """What a text must hold one of to have any license note: the base phrases, "licen", and the
-    keywords of names that can do without the word license."""
+    """What a text must hold one of to have any license note besides short names: the base phrases,
+    "licen", and the keywords of names and sentences that can do without the word license."""
     def needed(name: str) -> str:
         return re.sub(r"\(\?:[^()]*\)\?", "", name)
 
-    return sorted({*BASE_PHRASES, "licen", *(keyword for _, keyword, name in license_names() if "licen" not in needed(name))})
+    return sorted({*BASE_PHRASES, "licen", *(keyword for _, keyword, name in fields(LICENSES + SENTENCES.lstrip())
+                                             if "licen" not in needed(name))})
+
+
+def short_hint() -> str:
+    """What a text must match to hold a short name that counts."""
+    starts = sorted({first_word(name) for _, name in fields(SHORT_NAMES)})
+    return rf" (?:identifier|under|under the) (?:{'|'.join(starts)})"
 
 
 def rules() -> list[dict]:
-    """Every license name in every form, in order of priority."""
-    return [{"label": label, "keyword": keyword, "priority": priority, "score": score,
-             "pattern": rf"(?<= )(?:{form.format(name=name)})(?= )"}
-            for priority, (form, score) in enumerate(FORMS) for label, keyword, name in license_names()]
+    """All rules; those of the highest priority, the lowest number, come first."""
+    found = [(label, keyword, sentence, 0, 1.0) for label, keyword, sentence in fields(SENTENCES)]
+    found += [(label, f" {before} {first_word(name)}", form.format(name=name), 0, score)
+              for before, form, score in SHORT_FORMS for label, name in fields(SHORT_NAMES)]
+    found += [(label, keyword, form.format(name=name), priority, score)
+              for priority, (form, score) in enumerate(FORMS, 1) for label, keyword, name in fields(LICENSES)]
+    return [{"label": label, "keyword": keyword, "pattern": rf"(?<= )(?:{pattern})(?= )", "priority": priority, "score": score}
+            for label, keyword, pattern, priority, score in found]
 
 
 def normal_words(text: Column) -> Column:
@@ -178,7 +271,7 @@ def scan(text: Column) -> Column:
     no_spans = F.array().cast("array<struct<start:int,end:int,label:string,score:double>>")
 
     def look(words: Column) -> Column:
-        hinted = F.lit(False)
+        hinted = F.rlike(words, F.lit(short_hint()))
         for hint in hints():
             hinted = hinted | F.contains(words, F.lit(hint))
         spans = F.transform(resolve(finds(words)), lambda s: F.struct(

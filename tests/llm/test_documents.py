@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -105,6 +106,50 @@ def test_license_names_without_the_word_license_are_found(spark):
     assert {row.text: tuple((s.label, s.score) for s in row.s.spans) for row in rows} == {t: (found,) for t, found in texts.items()}
 
 
+def license_spans(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", licenses.scan(F.col("text")).alias("s"))
+    return [[(s.start, s.end, s.label, s.score) for s in row.s.spans] for row in sorted(rows.collect())]
+
+
+def test_spdx_ids_short_names_and_license_texts_are_found(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": ("mit", 1.0), "// SPDX-License-Identifier: Apache-2.0": ("apache-2.0", 1.0),
+        "SPDX-License-Identifier: MPL-2.0": ("mpl-2.0", 1.0), "SPDX-License-Identifier: LGPL-2.1-or-later": ("lgpl-2.1", 1.0),
+        "SPDX-License-Identifier: AGPL-3.0": ("agpl-3.0", 1.0), "SPDX-License-Identifier: GPL-2.0-only": ("gpl-2.0", 1.0),
+        "SPDX-License-Identifier: ISC": ("isc", 1.0), "licensed under MIT": ("mit", 0.95), "Released under the GPLv3.": ("gpl-3.0", 0.95),
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": ("cc-by", 0.95),
+        "Creative Commons Attribution-ShareAlike 4.0": ("cc-by-sa", 0.6),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ("mit", 1.0),
+        "Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted":
+            ("isc", 1.0),
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+        "version 2.1 of the License": ("lgpl-2.1", 1.0)}
+    assert dict(zip(texts, ([span[2:] for span in spans] for spans in license_spans(spark, texts)))) == {
+        text: [found] for text, found in texts.items()}
+    clean = ["Er kommt mit dem Zug unter Mitnahme", "published under the MIT Press imprint", "the isc met under a tree", "", None]
+    assert license_spans(spark, clean) == [[]] * len(clean)
+
+
+def test_license_finds_match_brute_force(spark):
+    # Made-up texts that put license notes next to and into each other.
+    parts = ["licensed under the Apache License 2.0", "MIT License", "SPDX-License-Identifier: BSD-3-Clause", "GNU GPL v2", "CC BY",
+             "copyright 2020 some one", "public domain", "subject to the terms of the", "mit", "General Public License version 3", "under", "-"]
+    texts = [" ".join(random.Random(seed).choices(parts, k=6)) for seed in range(60)]
+    expected = []
+    for text in texts:
+        words = f" {' '.join(re.findall('[a-z0-9]+', text.lower()))} "
+        found = sorted((words[:m.start()].count(" ") - 1, -words[:m.end()].count(" "), rule["priority"], rule["label"], rule["score"])
+                       for rule in licenses.rules() for m in re.finditer(rule["pattern"], words))
+        kept = []
+        for new in found:
+            if not kept or new[0] >= -kept[-1][1]:
+                kept.append(new)
+            elif new[1] < kept[-1][1] and new[2] < kept[-1][2]:
+                kept[-1] = new
+        expected.append([(start, -back, label, score) for start, back, _, label, score in kept])
+    assert license_spans(spark, texts) == expected
+
+
 def test_url_rules_and_learned_verdict(spark):
     expected = {
         None: (None, "allow"), "no scheme": (None, "allow"), "http://a.net/x": ("net/", "block"),
