@@ -195,12 +195,16 @@ def histogram(df: DataFrame, value_col: str = "demand", bins: int = 50) -> DataF
             .select("series", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
+# Bandwidths beyond which the kernel, below 1e-17 of its height, no longer counts.
+KERNEL_REACH = 9
+
+
 def density_curve(df: DataFrame, value_col: str = "demand", points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density of a column and of its log1p at ``points`` evenly spaced points.
 
     Bandwidth ``s * n^(-1/5)`` (s the sample deviation); ``scaled`` puts the curve on the
-    histogram's count scale. Values are first reduced to distinct values with counts, and the
-    kernel sum runs over those, so the work grows with distinct values, not rows.
+    histogram's count scale. Values are first reduced to distinct values with counts, and each of
+    those only feeds the points within ``KERNEL_REACH`` bandwidths: the more rows, the fewer points.
     """
     spark = df.sparkSession
     series = _series(df, value_col)
@@ -221,11 +225,14 @@ def density_curve(df: DataFrame, value_col: str = "demand", points: int = 200, b
         x = F.lit(mn) + j.cast("double") * F.lit(step)
         z = (x - F.col("v")) / F.lit(h)
         kern = F.col("c") * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
-        part = (distinct.filter(F.col("series") == name)
-                .select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-                .groupBy("j").agg(F.sum(kern).alias("__k"))
-                .select(F.lit(name).alias("series"), F.col("j").cast("int").alias("point"),
-                        x.alias("x"), (F.col("__k") / F.lit(n * h)).alias("density")))
+        first = F.greatest(F.ceil((F.col("v") - F.lit(mn + KERNEL_REACH * h)) / F.lit(step)), F.lit(0))
+        last = F.least(F.floor((F.col("v") - F.lit(mn - KERNEL_REACH * h)) / F.lit(step)), F.lit(points - 1))
+        sums = (distinct.filter((F.col("series") == name) & (first <= last))
+                .select("v", "c", F.explode(F.sequence(first, last)).alias("j"))
+                .groupBy("j").agg(F.sum(kern).alias("__k")))
+        part = (spark.range(points).withColumnRenamed("id", "j").join(sums, "j", "left")
+                .select(F.lit(name).alias("series"), j.cast("int").alias("point"),
+                        x.alias("x"), (F.coalesce("__k", F.lit(0.0)) / F.lit(n * h)).alias("density")))
         parts.append(part.withColumn("scaled", F.col("density") * F.lit(n * w)))
     if not parts:
         return spark.createDataFrame([], "series string, point int, x double, density double, scaled double")

@@ -71,6 +71,17 @@ def test_density_matches_brute_force(spark):
             assert got[(series, j)]["scaled"] == pytest.approx(dens[j] * n * w, rel=1e-9)
 
 
+def test_density_is_whole_where_values_are_far_apart(spark):
+    values = np.concatenate([np.arange(40_000) % 50 / 5_000, [0.5, 1.0]])
+    df = spark.createDataFrame(pd.DataFrame({"demand": values}))
+    got = sorted((r["point"], r["x"], r["density"]) for r in pr.density_curve(df).where("series = 'demand'").collect())
+    h = values.std(ddof=1) * len(values) ** -0.2
+    assert len(got) == 200 and got[60][2] == 0
+    for _, x, density in got:
+        full = np.exp(-0.5 * ((x - values) / h) ** 2).sum() / (len(values) * h * np.sqrt(2 * np.pi))
+        assert density == pytest.approx(full, rel=1e-9, abs=1e-12)
+
+
 def test_density_constant_gives_no_rows(spark):
     df = spark.createDataFrame([(0.2,), (0.2,)], "demand double")
     assert pr.density_curve(df).count() == 0
