@@ -1,7 +1,7 @@
 """License scan: signature rules with a keyword prefilter.
 
 A text is reduced to its lower-cased words. Three base phrases are counted everywhere. On top come
-three kinds of rules, some 450 regular expressions in all: sentences of the licenses themselves
+three kinds of rules, over 400 regular expressions in all: sentences of the licenses themselves
 (``SENTENCES``), short names and SPDX ids where a note introduces them (``SHORT_NAMES``), and full
 names in five forms (``LICENSES``, ``FORMS``). A rule's expression only runs where its keyword
 occurs, and no rule runs where the text has nothing that any of them needs. Overlapping finds are
