@@ -8,6 +8,7 @@ first); only a handful of scalars ever reach the Spark driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,16 +59,15 @@ def duplicate_count(df: DataFrame, columns=None) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Distinct non-missing values per column (NaN missing), as (column_name, distinct)."""
-    exprs = []
+    """Distinct non-missing values per column (NaN missing), as (column_name, distinct). Each column is
+    read and counted on its own, so a task holds values of one column only."""
+    counts = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
-        exprs.append(F.count_distinct(c).alias(f.name))
-    wide = df.agg(*exprs)
-    return wide.unpivot([], list(df.columns), "column_name", "distinct") \
-        .withColumn("distinct", F.col("distinct").cast("long"))
+        counts.append(df.agg(F.count_distinct(c).cast("long").alias("distinct")).select(F.lit(f.name).alias("column_name"), "distinct"))
+    return reduce(DataFrame.union, counts)
 
 
 def distinct_profile(left: DataFrame, right: DataFrame, left_name: str = "train_distinct",

@@ -155,3 +155,11 @@ def test_approx_distinct_cells_within_tolerance(spark, sf001):
              .groupBy("day").agg(F.count_distinct("geohash").alias("n")).collect()}
     for r in an.approx_distinct_cells(a, b).collect():
         assert abs(r["cells"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_distinct_counts_keep_columns_apart(spark, capsys):
+    df = spark.createDataFrame([(1, 0.5, "a"), (1, float("nan"), "A"), (2, None, None)], "i int, x double, t string")
+    counts = pr.distinct_counts(df)
+    assert {tuple(r) for r in counts.collect()} == {("i", 2), ("x", 1), ("t", 2)}
+    counts.explain()
+    assert "Expand" not in capsys.readouterr().out
