@@ -57,3 +57,44 @@ def test_cuts():
     assert trees.bin_cuts(np.array([3.0, 1.0, 1.0, 2.0]), 64).tolist() == [1.5, 2.5]
     assert trees.bin_cuts(np.ones(5), 64).tolist() == []
     assert 1 <= len(trees.bin_cuts(np.arange(1000.0), 64)) <= 63
+
+
+def test_features_are_counted_together_as_far_as_bins_fit():
+    groups = trees.together([64, 2, 63, 3, 5], 400)
+    assert sorted(i for group in groups for i in group) == [0, 1, 2, 3, 4] and len(groups) == 2
+    assert trees.together([64, 63], 10) == [[0], [1]]
+
+
+def test_sums_of_a_level_and_places_of_rows():
+    random = np.random.default_rng(3)
+    sizes, rows = [40, 3, 7, 60], 5000
+    bins = np.stack([random.integers(0, size, rows) for size in sizes]).astype(np.uint8)
+    label, depth = random.random(rows), trees.TOP_LEVELS + 2
+    inner, nodes = 2 ** depth - 1, 2 ** (depth + 1) - 1
+    feature = random.integers(0, 4, nodes)
+    cut = np.array([sizes[f] // 2 for f in feature])
+    child = np.array([2 * i + 1 if i < inner else i for i in range(nodes)])
+    expected = []
+    for row in bins.T:
+        node = 0
+        while child[node] != node:
+            node = child[node] + int(row[feature[node]] > cut[node])
+        expected.append(node)
+    path, still_open = (feature, cut, child, depth), np.arange(inner, nodes)
+    assert trees.places(path, bins).tolist() == expected
+    found = dict(trees._level_sums([(0, path, still_open)], sizes, lambda *_: None, 1.0, iter([((0, 0), bins, label)])))
+    sums = np.concatenate([found[key][0] for key in sorted(found)], axis=2)
+    for i, size in enumerate(sizes):
+        for what, weights in enumerate((None, label)):
+            cells = np.bincount((np.array(expected) - inner) * size + bins[i], weights, len(still_open) * size)
+            assert np.allclose(sums[what, i, :, :size], cells.reshape(-1, size))
+
+
+def test_smaller_forests_are_parts_of_the_largest(spark, rows):
+    common = {"labelCol": "demand", "maxBins": 64, "seed": 1}
+    sizes = [(2, 1), (3, 4), (5, 2)]
+    for (n, depth), part in zip(sizes, trees.Forest(**common).fit_sizes(rows, sizes), strict=True):
+        own = trees.Forest(numTrees=n, maxDepth=depth, **common).fit(rows)
+        assert part.getNumTrees == n and part.totalNumNodes == own.totalNumNodes
+        both = own.transform(part.transform(rows).withColumnRenamed("prediction", "part"))
+        assert both.where(F.abs(F.col("part") - F.col("prediction")) > 1e-9).isEmpty()
