@@ -98,3 +98,24 @@ def test_smaller_forests_are_parts_of_the_largest(spark, rows):
         assert part.getNumTrees == n and part.totalNumNodes == own.totalNumNodes
         both = own.transform(part.transform(rows).withColumnRenamed("prediction", "part"))
         assert both.where(F.abs(F.col("part") - F.col("prediction")) > 1e-9).isEmpty()
+
+
+def test_boosted_fits_share_the_trees_they_have_in_common(spark, rows, monkeypatch):
+    common = {"labelCol": "demand", "maxDepth": 2, "maxBins": 64, "stepSize": 0.05, "seed": 1}
+    grown, grow = [], trees.grow
+    monkeypatch.setattr(trees, "grow", lambda *args: grown.append(1) or grow(*args))
+    shared = md.BinnedRows()
+
+    def fit(least: int, share: bool = True):
+        estimator = trees.BoostedTrees(maxIter=3, minInstancesPerNode=least, **common)
+        if share:
+            shared.give(estimator, "all", rows)
+        grown.clear()
+        return estimator.fit(rows), len(grown)
+
+    assert fit(1)[1] == 3
+    assert fit(2)[1] == 0
+    model, anew = fit(1400)  # the first trees have smaller nodes
+    alone, _ = fit(1400, share=False)
+    assert anew == 3 and model.toDebugString.split("\n")[1:] == alone.toDebugString.split("\n")[1:]
+    shared.unpersist()
