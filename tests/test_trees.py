@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -119,3 +121,30 @@ def test_boosted_fits_share_the_trees_they_have_in_common(spark, rows, monkeypat
     alone, _ = fit(1400, share=False)
     assert anew == 3 and model.toDebugString.split("\n")[1:] == alone.toDebugString.split("\n")[1:]
     shared.unpersist()
+
+
+def test_boosted_fits_on_the_same_rows_grow_together(spark, rows, monkeypatch):
+    def fits():
+        common = {"labelCol": "demand", "maxBins": 64, "stepSize": 0.05, "seed": 1}
+        return [trees.BoostedTrees(maxIter=3, maxDepth=4, subsamplingRate=0.7, **common),
+                trees.BoostedTrees(maxIter=2, maxDepth=2, minInstancesPerNode=200, **common)]
+
+    passes, sums, shared = [], trees._level_sums, md.BinnedRows()
+    monkeypatch.setattr(trees, "partial", lambda f, *args: (passes.append(1) if f is sums else None) or partial(f, *args))
+    shared.expect("all", fits())
+    for fit, alone in zip(fits(), fits()):
+        shared.give(fit, "all", rows)
+        assert len(passes) == 3 * 4  # one for each level of the deepest trees
+        assert fit.fit(rows).toDebugString.split("\n")[1:] == alone.fit(rows).toDebugString.split("\n")[1:]
+        passes[12:] = []
+    shared.unpersist()
+
+
+def test_larger_siblings_have_the_rest_of_their_parents_sums():
+    tree = trees.Tree(0, 0)
+    tree.split(0, 0, 1, 1.0, (7, 3.0), (2, 1.0))
+    tree.open, whole = [1, 2], np.array([[[[4.0, 3.0], [1.0, 1.0]]], [[[2.0, 1.0], [0.5, 0.5]]]])
+    tree.parents = whole.sum(2, keepdims=True), np.array([5.0])
+    assert tree.smaller().tolist() == [False, True]
+    sums, squares = tree.with_siblings(whole[:, :, 1:], np.array([2.0]))
+    assert sums.tolist() == whole.tolist() and squares.tolist() == [3.0, 2.0]
