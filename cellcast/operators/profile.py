@@ -50,10 +50,16 @@ def missing_profile(df: DataFrame, only_missing: bool = False) -> DataFrame:
     return out.filter(F.col("missing") > 0) if only_missing else out
 
 
+# Rows among which a task looks for duplicates. It holds each distinct one, at about 250 bytes.
+DUPLICATE_TASK_ROWS = 500_000
+
+
 def duplicate_count(df: DataFrame, columns=None) -> DataFrame:
-    """Rows that repeat an earlier row on ``columns`` (all by default); null matches null."""
+    """Rows that repeat an earlier row on ``columns`` (all by default); null matches null. Rows are dealt out by
+    their values first, so that what a task holds doesn't depend on the size of files or tables."""
     cols = list(df.columns if columns is None else columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
+    parts = max(1, -(-df.count() // DUPLICATE_TASK_ROWS))
+    groups = df.select(*cols).repartition(parts, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
     return groups.agg(F.coalesce(F.sum("__m"), F.lit(0)).cast("long").alias("rows"),
                       (F.coalesce(F.sum("__m"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"))
 

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cellcast.operators import analytics as an
 from cellcast.operators import profile as pr
@@ -163,3 +164,12 @@ def test_distinct_counts_keep_columns_apart(spark, capsys):
     assert {tuple(r) for r in counts.collect()} == {("i", 2), ("x", 1), ("t", 2)}
     counts.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_duplicates_are_sought_among_few_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(pr, "DUPLICATE_TASK_ROWS", 100)
+    rows = spark.range(0, 900, 1, 1).select((F.col("id") % 600).alias("a"), F.when(F.col("id") % 2 == 0, 1).alias("b"))
+    dealt, repartition = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda df, *args: dealt.append(args) or repartition(df, *args))
+    assert pr.duplicate_count(rows).first().asDict() == {"rows": 900, "duplicate_rows": 300}
+    assert dealt == [(9, "a", "b")]
